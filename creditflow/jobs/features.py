@@ -179,6 +179,52 @@ def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return fp.application_features(read_table(spark, data_dir, "application"))
 
 
+def _application_features_sql() -> str:
+    from creditflow.functions.expressions import sanitize_name
+    from creditflow.schemas import INCOME_TYPES, OCCUPATION_TYPES
+
+    def nn(c):
+        return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+    inds = []
+    for col, vals in (("NAME_INCOME_TYPE", INCOME_TYPES), ("OCCUPATION_TYPE", OCCUPATION_TYPES)):
+        for v in vals:
+            inds.append(f"CASE WHEN {col} = '{v}' THEN 1 ELSE 0 END AS {col}_{sanitize_name(v)}")
+        inds.append(f"CASE WHEN {col} IS NULL OR lower({col}) IN ('nan', 'none', 'null') THEN 1 ELSE 0 END AS {col}_nan")
+    feats = fp.APPLICATION_FEATURES
+    types = {"CNT_CHILDREN": "BIGINT", "DAYS_BIRTH": "BIGINT", "ORGANIZATION_TYPE": "BIGINT"}
+    for c in fp.INCOME_INDICATORS + fp.OCCUPATION_INDICATORS:
+        types[c] = "INTEGER"
+    means = ", ".join(f"avg({c}) AS {c}" for c in feats)
+    filled = ", ".join(
+        f"coalesce(b.{c}, CAST(m.{c} AS {types.get(c, 'DOUBLE')})) AS {c}" for c in feats
+    )
+    indicators = ",\n    ".join(inds)
+    return f"""
+WITH dict AS (
+  SELECT ORGANIZATION_TYPE AS t, row_number() OVER (ORDER BY min(SK_ID_CURR), ORGANIZATION_TYPE) - 1 AS code
+  FROM application WHERE ORGANIZATION_TYPE IS NOT NULL GROUP BY 1
+), base AS (
+  SELECT a.SK_ID_CURR, a.TARGET, a.CNT_CHILDREN, {nn('a.AMT_INCOME_TOTAL')} AS AMT_INCOME_TOTAL, a.DAYS_BIRTH,
+    CAST(CASE WHEN a.DAYS_EMPLOYED = 365243 THEN NULL ELSE a.DAYS_EMPLOYED END AS DOUBLE) AS DAYS_EMPLOYED,
+    CASE WHEN a.ORGANIZATION_TYPE IS NULL THEN -1 ELSE d.code END AS ORGANIZATION_TYPE,
+    {nn('a.EXT_SOURCE_2')} AS EXT_SOURCE_2, {nn('a.EXT_SOURCE_3')} AS EXT_SOURCE_3,
+    {nn('a.DEF_60_CNT_SOCIAL_CIRCLE')} AS DEF_60_CNT_SOCIAL_CIRCLE,
+    {nn('a.AMT_REQ_CREDIT_BUREAU_DAY')} AS AMT_REQ_CREDIT_BUREAU_DAY,
+    {nn('a.AMT_REQ_CREDIT_BUREAU_YEAR')} AS AMT_REQ_CREDIT_BUREAU_YEAR,
+    CASE WHEN a.AMT_CREDIT = 0 OR isnan(a.AMT_ANNUITY / a.AMT_CREDIT) OR isinf(a.AMT_ANNUITY / a.AMT_CREDIT)
+         THEN NULL ELSE a.AMT_ANNUITY / a.AMT_CREDIT END AS ANNUITY_OVER_CREDIT_RATIO,
+    {indicators}
+  FROM application a LEFT JOIN dict d ON a.ORGANIZATION_TYPE = d.t
+), m AS (SELECT TARGET, {means} FROM base WHERE TARGET IS NOT NULL GROUP BY TARGET)
+SELECT b.SK_ID_CURR, b.TARGET, {filled}
+FROM base b LEFT JOIN m ON b.TARGET = m.TARGET
+"""
+
+
+APPLICATION_FEATURES_SQL = _application_features_sql()
+
+
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 62 bureau features of applicants with an active credit."""
     return fp.bureau_features(read_table(spark, data_dir, "bureau"), read_table(spark, data_dir, "bureau_balance"))

@@ -107,10 +107,15 @@ def one_hot(
     return df.select(*keep, *new_cols), names
 
 
-def null_like(c: Column | str) -> Column:
-    """True for a real null or text spelling a missing value."""
+# Text that an indicator encoding treats as a missing category, ignoring case.
+MISSING_TEXT = ["nan", "none", "null"]
+
+
+def null_like(c: Column | str, tokens: Iterable[str] = MISSING_TEXT) -> Column:
+    """True for a real null or text spelling a missing value (``nan``,
+    ``none`` or ``null`` ignoring case, untrimmed)."""
     c = q(c) if isinstance(c, str) else c
-    return c.isNull() | is_null_token(c)
+    return c.isNull() | is_null_token(c, tokens)
 
 
 def code_dictionary(df: DataFrame, column: str, order_by: str, text_name: str | None = None, code_name: str | None = None) -> DataFrame:
