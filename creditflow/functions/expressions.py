@@ -72,8 +72,10 @@ def lenient_number(c: Column | str) -> Column:
     Surrounding whitespace is allowed.  Empty text, ``n/a``, ``12,5``,
     ``NaN`` and infinities give null."""
     c = _col(c)
-    number = F.regexp_extract(c, NUMBER_PATTERN, 1)
-    return finite_or_null(F.when(c.rlike(NUMBER_PATTERN), number.try_cast("double")))
+    # The pattern admits only digits, so the cast can yield no NaN; the
+    # bound drops overflow to infinity.
+    value = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(_INF), value)
 
 
 def days_from(date_text: Column | str, as_of: Column | str | None = None) -> Column:
