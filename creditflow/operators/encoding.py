@@ -111,6 +111,21 @@ def one_hot(
 MISSING_TEXT = ["nan", "none", "null"]
 
 
+def one_hot_long(df: DataFrame, key: str, columns: Sequence[str], nan_as_category: bool = True) -> DataFrame:
+    """The indicators of ``one_hot`` in long form: one row per input row and
+    indicator (``key``, ``indicator``, ``value``).  A text value spelled
+    ``nan`` and the null indicator share the name ``<col>_nan``; both rows
+    are kept."""
+    vocab = vocabularies(df, columns)
+    pairs = []
+    for c in columns:
+        for v in vocab[c]:
+            pairs.append(F.struct(F.lit(f"{c}_{v}").alias("indicator"), flag(q(c) == F.lit(v)).alias("value")))
+        if nan_as_category:
+            pairs.append(F.struct(F.lit(f"{c}_nan").alias("indicator"), flag(q(c).isNull()).alias("value")))
+    return df.select(q(key), F.explode(F.array(*pairs)).alias("_p")).select(q(key), "_p.indicator", "_p.value")
+
+
 def null_like(c: Column | str, tokens: Iterable[str] = MISSING_TEXT) -> Column:
     """True for a real null or text spelling a missing value (``nan``,
     ``none`` or ``null`` ignoring case, untrimmed)."""
