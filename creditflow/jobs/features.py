@@ -358,7 +358,7 @@ def build_training_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_training_tables(spark: SparkSession, tables: dict, out: str) -> DataFrame:
-    built = fp.training_tables(tables, label_fill=True)
+    built = fp.training_tables(tables, label_fill=True, stage_dir=f"{out}/joined")
     write_table(built.with_bureau, f"{out}/with_bureau")
     write_table(built.no_bureau, f"{out}/no_bureau")
     write_table(built.dictionary, f"{out}/organisation_dictionary")

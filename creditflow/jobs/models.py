@@ -27,7 +27,7 @@ def stored_training_tables(spark: SparkSession, data_dir: str, label_fill: bool,
     tables keeps each pass a plain scan and cuts the lineage, so a lost
     executor recomputes from Parquet instead of from the raw tables."""
     folder = folder or run_folder(spark, "training-tables" if label_fill else "model-tables")
-    built = fp.training_tables(read_tables(spark, data_dir), label_fill=label_fill)
+    built = fp.training_tables(read_tables(spark, data_dir), label_fill=label_fill, stage_dir=f"{folder}/joined")
     write_table(built.with_bureau, f"{folder}/with_bureau")
     write_table(built.no_bureau, f"{folder}/no_bureau")
     write_table(built.dictionary, f"{folder}/organisation_dictionary")

@@ -133,30 +133,58 @@ def null_like(c: Column | str, tokens: Iterable[str] = MISSING_TEXT) -> Column:
     return c.isNull() | is_null_token(c, tokens)
 
 
-def code_dictionary(df: DataFrame, column: str, order_by: str, text_name: str | None = None, code_name: str | None = None) -> DataFrame:
+# Most dictionary entries ranked on the driver; a larger dictionary is
+# ranked by a distributed sort instead.
+MAX_LOCAL_DICTIONARY = 10_000
+
+
+def literal_table(spark, rows: list[tuple], schema: StructType) -> DataFrame:
+    """A small table built from literals inside the JVM plan (no Python
+    workers, no recomputation)."""
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def code_dictionary(
+    df: DataFrame, column: str, order_by: str, text_name: str | None = None, code_name: str | None = None,
+    max_local: int = MAX_LOCAL_DICTIONARY,
+) -> DataFrame:
     """Dictionary of the distinct texts of ``column`` numbered 0, 1, 2... in
     order of first appearance by ``order_by``, plus (null, -1) when the
     column holds a null.
 
-    Fully distributed: first appearances come from a grouped ``min``, and
-    consecutive codes from a global sort of those (one row per distinct
-    text) followed by ``zipWithIndex``, so no single task or the driver
-    ever holds the dictionary."""
+    First appearances come from one grouped ``min`` (combined map-side).  A
+    dictionary of up to ``max_local`` entries is ranked on the driver and
+    returned as a literal table, so later joins broadcast it without
+    recomputing it.  A larger one is ranked by a distributed global sort
+    and ``zipWithIndex`` and checkpointed, so no single task holds it."""
     text_name = text_name or f"{column}_TEXT"
     code_name = code_name or column
     spark = df.sparkSession
-    firsts = (
-        df.where(q(column).isNotNull())
-        .groupBy(q(column).alias("text"))
-        .agg(F.min(q(order_by)).alias("first"))
-    )
-    ranked = firsts.orderBy("first", "text").select("text").rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
     schema = StructType([StructField(text_name, StringType(), True), StructField(code_name, LongType(), False)])
-    codes = spark.createDataFrame(ranked, schema)
-    has_null = df.where(q(column).isNull()).limit(1).select(
-        F.lit(None).cast("string").alias(text_name), F.lit(-1).cast("long").alias(code_name)
+    firsts = df.groupBy(q(column).alias("text")).agg(F.min(q(order_by)).alias("first"))
+    rows = firsts.limit(max_local + 2).collect()
+    has_null = any(r["text"] is None for r in rows)
+    texts = [r for r in rows if r["text"] is not None]
+    if len(texts) <= max_local:
+        ranked = sorted(texts, key=lambda r: (r["first"], r["text"]))
+        entries = [(r["text"], i) for i, r in enumerate(ranked)]
+        if has_null:
+            entries.append((None, -1))
+        return literal_table(spark, entries, schema)
+    ordered = (
+        firsts.where(F.col("text").isNotNull()).orderBy("first", "text").select("text")
+        .rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
     )
-    return codes.unionByName(has_null)
+    codes = spark.createDataFrame(ordered, schema)
+    has_null = df.where(q(column).isNull()).limit(1).count() > 0
+    if has_null:
+        codes = codes.unionByName(literal_table(spark, [(None, -1)], schema))
+    return codes.checkpoint()
 
 
 def apply_dictionary(

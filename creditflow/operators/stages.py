@@ -194,6 +194,9 @@ class ClassWeighterModel(Model, HasLabelCol, _HasWeights, DefaultParamsReadable,
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        if self.getLabelCol() not in dataset.columns:
+            # Scoring input has no label; weights only matter in fitting.
+            return dataset.withColumn(self.getOrDefault(self.weightCol), F.lit(1.0))
         label = q(self.getLabelCol()).cast("double")
         w = F.when(label == F.lit(self.getOrDefault(self.minorityLabel)), F.lit(self.getOrDefault(self.minorityWeight)))
         return dataset.withColumn(self.getOrDefault(self.weightCol), w.otherwise(F.lit(1.0)))

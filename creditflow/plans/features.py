@@ -319,12 +319,12 @@ def join_feature_blocks(blocks: Blocks) -> DataFrame:
 def fill_by_segment(joined: DataFrame) -> DataFrame:
     """Fill each still-null feature with its mean over the non-null rows of
     the same segment and label.  At most (segments x labels) rows of means
-    reach the driver."""
+    reach the driver.  Pass a stored table: the means need one pass of it."""
     means = (
         joined.where(q(LABEL).isNotNull())
         .groupBy("segment", LABEL)
         .agg(*[F.avg(nan_to_null(q(c).cast("double"))).alias(f"m{i}") for i, c in enumerate(WITH_BUREAU_FEATURES)])
-        .limit(100)
+        .limit(1000)
         .collect()
     )
     table = {(r["segment"], r[LABEL]): [r[f"m{i}"] for i in range(len(WITH_BUREAU_FEATURES))] for r in means}
@@ -340,14 +340,21 @@ class TrainingTables:
     dictionary: DataFrame
 
 
-def training_tables(tables: dict[str, DataFrame], label_fill: bool = True) -> TrainingTables:
+def training_tables(tables: dict[str, DataFrame], label_fill: bool = True, stage_dir: str | None = None) -> TrainingTables:
     """The two per-applicant training tables: ``SK_ID_CURR``, ``TARGET`` and
     the segment's features in model order.  With ``label_fill`` (the
     reference feature build) nulls are filled from class means, first in the
     application block and then per segment; model training uses
-    ``label_fill=False`` so that no label-derived value enters a feature."""
+    ``label_fill=False`` so that no label-derived value enters a feature.
+
+    With ``stage_dir`` the joined table is written there and read back
+    before the segment means are taken, so the raw tables are aggregated
+    once rather than once for the means and again for the output."""
     blocks = feature_blocks(tables, label_fill=label_fill)
     joined = join_feature_blocks(blocks)
+    if stage_dir is not None:
+        joined.write.mode("errorifexists").parquet(stage_dir)
+        joined = joined.sparkSession.read.parquet(stage_dir)
     if label_fill:
         joined = fill_by_segment(joined)
 

@@ -27,12 +27,12 @@ CONTAINS_FIELDS = {
 }
 
 
-def request_features(accepted: DataFrame, dictionary: DataFrame, unseen_code: int = -1) -> DataFrame:
-    """The 65 model features of each accepted request, in model order, after
-    ``request_id``.  An organisation missing from the dictionary gets
+def request_features(requests: DataFrame, dictionary: DataFrame, unseen_code: int = -1, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
+    """The 65 model features of each typed request, in model order, after
+    the ``keep`` columns.  An organisation missing from the dictionary gets
     ``unseen_code``."""
     coded = apply_dictionary(
-        accepted, "ORGANIZATION_TYPE_TEXT", dictionary, "ORGANIZATION_TYPE_TEXT", "ORGANIZATION_TYPE",
+        requests, "ORGANIZATION_TYPE_TEXT", dictionary, "ORGANIZATION_TYPE_TEXT", "ORGANIZATION_TYPE",
         output="ORGANIZATION_TYPE", null_code=-1, unseen_code=unseen_code,
     )
     cols = {
@@ -69,8 +69,8 @@ def request_features(accepted: DataFrame, dictionary: DataFrame, unseen_code: in
     )
     for field, names in CONTAINS_FIELDS.items():
         indicators += contains_indicators(field, names)
-    wide = coded.select("request_id", *[v.cast("double").alias(k) for k, v in cols.items()], *[i.cast("double") for i in indicators])
-    return wide.select("request_id", *fp.NO_BUREAU_FEATURES)
+    wide = coded.select(*keep, *[v.cast("double").alias(k) for k, v in cols.items()], *[i.cast("double") for i in indicators])
+    return wide.select(*keep, *fp.NO_BUREAU_FEATURES)
 
 
 def score(model: PipelineModel, features: DataFrame, keep: list[str]) -> DataFrame:
@@ -89,11 +89,12 @@ def score(model: PipelineModel, features: DataFrame, keep: list[str]) -> DataFra
 def score_requests(parsed: DataFrame, dictionary: DataFrame, model: PipelineModel) -> DataFrame:
     """Every parsed request with its outcome: accepted ones get a default
     probability and prediction, rejected ones keep their reason and null
-    scores.  No shuffle beyond the dictionary lookup."""
-    ok = parsed.where(F.col("reject_reason").isNull())
-    scored = score(model, request_features(ok, dictionary), ["request_id"])
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
-        "request_id", F.lit(None).cast("double").alias("probability"), F.lit(None).cast("double").alias("prediction")
+    scores.  One row-wise pass (no filter-and-union), so the same plan
+    serves a stream; the only exchange is the dictionary broadcast."""
+    keep = ["request_id", "received_at", "reject_reason"]
+    features = request_features(parsed, dictionary, keep=tuple(keep))
+    out = score(model, features, keep)
+    ok = F.col("reject_reason").isNull()
+    return out.select(
+        *keep, F.when(ok, F.col("probability")).alias("probability"), F.when(ok, F.col("prediction")).alias("prediction")
     )
-    both = scored.unionByName(rejected)
-    return parsed.select("request_id", "received_at", "reject_reason").join(both, "request_id")
