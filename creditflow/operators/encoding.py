@@ -175,7 +175,11 @@ def code_dictionary(
         entries = [(r["text"], i) for i, r in enumerate(ranked)]
         if has_null:
             entries.append((None, -1))
-        return literal_table(spark, entries, schema)
+        table = literal_table(spark, entries, schema)
+        # Remember the proven size so that lookups can broadcast it without
+        # counting it again.
+        table.known_row_count = len(entries)
+        return table
     ordered = (
         firsts.where(F.col("text").isNotNull()).orderBy("first", "text").select("text")
         .rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
@@ -207,7 +211,10 @@ def apply_dictionary(
     entries = dictionary.where(q(text_name).isNotNull()).select(
         q(text_name).alias("_dict_text"), q(code_name).alias("_dict_code")
     )
-    small = entries.limit(broadcast_rows + 1).count() <= broadcast_rows
+    known = getattr(dictionary, "known_row_count", None)
+    if known is None:
+        known = entries.limit(broadcast_rows + 1).count()
+    small = known <= broadcast_rows
     joined = df.join(F.broadcast(entries) if small else entries, q(column) == F.col("_dict_text"), "left")
     code = F.when(q(column).isNull(), F.lit(null_code).cast("long")).otherwise(
         F.coalesce(F.col("_dict_code"), F.lit(unseen_code).cast("long"))
