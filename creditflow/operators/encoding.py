@@ -141,8 +141,8 @@ MAX_LOCAL_DICTIONARY = 10_000
 def literal_table(spark, rows: list[tuple], schema: StructType) -> DataFrame:
     """A small table built from literals inside the JVM plan (no Python
     workers, no recomputation)."""
-    if not rows:
-        return spark.createDataFrame([], schema)
+    if not rows or len(rows) > MAX_LOCAL_DICTIONARY:
+        return spark.createDataFrame(rows, schema)
     structs = [
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
     ]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
@@ -20,36 +19,23 @@ def list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """Regular files directly inside ``folder`` whose name ends with
     ``.<extension>`` (case-sensitive), one row per file: ``file_name``.
 
-    The listing is done by Spark's file index; only the ``path`` column is
-    selected, so file contents are never read.  Subfolders are not entered.
-    """
-    root = folder.rstrip("/")
-    try:
-        files = spark.read.format("binaryFile").load(f"{root}/*.{extension}").select("path")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], "file_name string")
-    parent = F.regexp_replace(F.col("path"), r"/[^/]*$", "")
-    name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
-    # Paths come back as fully qualified URIs; compare parent folders on
-    # their path part only.
-    root_path = F.lit(_path_part(root))
-    return (
-        files.where(F.regexp_replace(parent, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "") == root_path)
-        .where(name.endswith(f".{extension}"))
-        .select(name.alias("file_name"))
+    The folder is listed through the cluster's Hadoop file system, as
+    Spark's own file index does, so any supported URI scheme works and
+    nothing is read; subfolders are not entered.  Empty files count too."""
+    from creditflow.operators.encoding import literal_table
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    suffix = f".{extension}"
+    names = sorted(
+        status.getPath().getName()
+        for status in fs.listStatus(root)
+        if status.isFile() and status.getPath().getName().endswith(suffix)
     )
-
-
-def _path_part(path: str) -> str:
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            return path[len(prefix):]
-    if "://" in path:
-        rest = path.split("://", 1)[1]
-        return "/" + rest.split("/", 1)[1] if "/" in rest else "/"
-    return path
+    schema = StructType([StructField("file_name", StringType(), False)])
+    return literal_table(spark, [(n,) for n in names], schema)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -58,6 +44,10 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     Empty fields read as null; quoted text keeps its spaces."""
     reader = (
         spark.read.option("header", True)
+        # An unquoted empty field is null and a quoted one ("") is empty
+        # text: the null marker is set to a character CSV text never holds,
+        # which the parser also reports for unquoted empty fields.
+        .option("nullValue", "\u0000")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
