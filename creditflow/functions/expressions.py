@@ -98,3 +98,26 @@ def sanitize_name(value: str) -> str:
     """Column-name form of a category value: every character other than an
     ASCII letter or digit becomes ``_``."""
     return _NON_WORD.sub("_", value)
+
+
+def sql_identifier(name: str) -> str:
+    """A column name quoted for Spark SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(value) -> str:
+    """A Python value as an exact Spark SQL literal.
+
+    Wide plans (a hundred features or more) are built as SQL text, one call
+    per column, rather than as chains of Column objects, each of which is a
+    round trip to the JVM."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return f"CAST({value} AS BIGINT)"
+    if isinstance(value, float):
+        return f"CAST('{value!r}' AS DOUBLE)"
+    text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"

@@ -25,7 +25,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
-from creditflow.functions.expressions import is_null_token, lenient_number, nan_to_null
+from creditflow.functions.expressions import is_null_token, lenient_number, nan_to_null, sql_identifier, sql_literal
 from creditflow.operators.columns import q
 from creditflow.schemas import NULL_TOKENS
 
@@ -213,48 +213,56 @@ def impute_mode(df: DataFrame, columns: Sequence[str], mode_of: str | None = Non
     )
 
 
-def class_means(df: DataFrame, by: str, columns: Sequence[str], max_classes: int = MAX_CLASSES) -> dict:
-    """Mean of each column over its non-null values, per non-null value of
-    the class column ``by``.  One aggregate; at most ``max_classes`` rows
-    reach the driver."""
-    means = (
-        df.where(q(by).isNotNull())
-        .groupBy(by)
-        .agg(*[F.avg(nan_to_null(q(c).cast("double"))).alias(f"m{i}") for i, c in enumerate(columns)])
-        .limit(max_classes + 1)
-        .collect()
-    )
+def class_means(df: DataFrame, by: str | Sequence[str], columns: Sequence[str], max_classes: int = MAX_CLASSES) -> dict:
+    """Mean of each column over its non-null (and non-NaN) values, per class.
+    ``by`` is one class column or several; rows with a null class are left
+    out.  One aggregate; at most ``max_classes`` rows reach the driver."""
+    keys = [by] if isinstance(by, str) else list(by)
+    cond = " AND ".join(f"{sql_identifier(k)} IS NOT NULL" for k in keys)
+    aggs = [
+        F.expr(f"avg(nanvl(CAST({sql_identifier(c)} AS DOUBLE), CAST(NULL AS DOUBLE))) AS m{i}")
+        for i, c in enumerate(columns)
+    ]
+    means = df.where(cond).groupBy(*keys).agg(*aggs).limit(max_classes + 1).collect()
     if len(means) > max_classes:
-        raise ValueError(f"{by} has more than {max_classes} classes")
-    return {r[by]: [r[f"m{i}"] for i in range(len(columns))] for r in means}
+        raise ValueError(f"{keys} has more than {max_classes} classes")
+
+    def key(r):
+        return r[keys[0]] if isinstance(by, str) else tuple(r[k] for k in keys)
+
+    return {key(r): [r[f"m{i}"] for i in range(len(columns))] for r in means}
 
 
 def fill_by_class(df: DataFrame, by: str | Sequence[str], columns: Sequence[str], means: dict) -> DataFrame:
-    """Fill nulls from per-class means as a literal CASE per column.  ``by``
-    is one column or a tuple of columns matching the keys of ``means``."""
+    """Fill nulls (and NaN) from per-class means as a literal CASE per column.
+    ``by`` is one column or a tuple of columns matching the keys of
+    ``means``.  Built as one projection of SQL text."""
     keys = [by] if isinstance(by, str) else list(by)
+    types = {f.name: f.dataType for f in df.schema.fields}
 
-    def key_match(key) -> Column:
+    def key_match(key) -> str:
         key = key if isinstance(key, tuple) else (key,)
-        cond = None
-        for k, v in zip(keys, key):
-            part = q(k) == F.lit(v)
-            cond = part if cond is None else cond & part
-        return cond
-
-    out = {}
-    for i, c in enumerate(columns):
-        dtype = df.schema[c].dataType
-        expr = None
-        for key, vals in means.items():
-            if vals[i] is None:
-                continue
-            expr = F.when(key_match(key), F.lit(vals[i])) if expr is None else expr.when(key_match(key), F.lit(vals[i]))
-        if expr is None:
+        return " AND ".join(f"{sql_identifier(k)} = {sql_literal(v)}" for k, v in zip(keys, key))
+
+    fill = set(columns)
+    exprs = []
+    for name in df.columns:
+        ident = sql_identifier(name)
+        if name not in fill:
+            exprs.append(ident)
+            continue
+        i = columns.index(name)
+        branches = [f"WHEN {key_match(k)} THEN {sql_literal(float(v[i]))}" for k, v in means.items() if v[i] is not None]
+        if not branches:
+            exprs.append(ident)
             continue
-        current = nan_to_null(q(c)) if isinstance(dtype, FractionalType) else q(c)
-        out[c] = F.coalesce(current, expr.cast(dtype))
-    return df.withColumns(out) if out else df
+        dtype = types[name]
+        current = f"nanvl({ident}, CAST(NULL AS DOUBLE))" if isinstance(dtype, FractionalType) else ident
+        exprs.append(
+            f"CAST(coalesce({current}, CAST(CASE {' '.join(branches)} END AS {dtype.simpleString()})) "
+            f"AS {dtype.simpleString()}) AS {ident}"
+        )
+    return df.selectExpr(*exprs)
 
 
 def impute_class_mean(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:

@@ -320,14 +320,7 @@ def fill_by_segment(joined: DataFrame) -> DataFrame:
     """Fill each still-null feature with its mean over the non-null rows of
     the same segment and label.  At most (segments x labels) rows of means
     reach the driver.  Pass a stored table: the means need one pass of it."""
-    means = (
-        joined.where(q(LABEL).isNotNull())
-        .groupBy("segment", LABEL)
-        .agg(*[F.avg(nan_to_null(q(c).cast("double"))).alias(f"m{i}") for i, c in enumerate(WITH_BUREAU_FEATURES)])
-        .limit(1000)
-        .collect()
-    )
-    table = {(r["segment"], r[LABEL]): [r[f"m{i}"] for i in range(len(WITH_BUREAU_FEATURES))] for r in means}
+    table = class_means(joined, ("segment", LABEL), WITH_BUREAU_FEATURES)
     # The bureau block of the no_bureau segment is dropped, so its (null)
     # means are never used.
     return fill_by_class(joined, ("segment", LABEL), WITH_BUREAU_FEATURES, table)

@@ -33,14 +33,17 @@ SEED = 5
 
 @dataclass
 class TreeParams:
-    """Boosted-tree settings.  ``max_iter`` trades accuracy for time."""
-
-    max_iter: int = 20
-    max_depth: int = 5
-    step_size: float = 0.1
+    """Boosted-tree settings.  Defaults are deliberately regularised
+    (shallow trees, at least 100 rows per leaf, small steps, row
+    subsampling): defaults are rare and weighted up, and deeper trees fit
+    the weighted noise of the few defaulters instead of the signal."""
+
+    max_iter: int = 30
+    max_depth: int = 3
+    step_size: float = 0.05
     max_bins: int = 64
-    min_instances_per_node: int = 20
-    subsampling_rate: float = 1.0
+    min_instances_per_node: int = 100
+    subsampling_rate: float = 0.8
 
 
 def labelled(table: DataFrame) -> DataFrame:
@@ -63,13 +66,19 @@ def gbt_pipeline(features: list[str], params: TreeParams | None = None) -> Pipel
 
 
 def logistic_pipeline(features: list[str]) -> Pipeline:
-    """Logistic regression on standardised features, class-weighted."""
+    """Logistic regression on standardised features, class-weighted, with an
+    elastic-net penalty."""
     scaled = [f"{c}__scaled" for c in features]
     return Pipeline(stages=[
         Standardizer(inputCols=features, outputCols=scaled),
         ClassWeighter(labelCol="label", weightCol="weight"),
         VectorAssembler(inputCols=scaled, outputCol="features", handleInvalid="keep"),
-        LogisticRegression(labelCol="label", featuresCol="features", weightCol="weight", maxIter=100, regParam=0.01),
+        # Elastic-net penalty: most of the features carry little signal, and
+        # the L1 part drops them.
+        LogisticRegression(
+            labelCol="label", featuresCol="features", weightCol="weight",
+            maxIter=50, regParam=0.05, elasticNetParam=0.5,
+        ),
     ])
 
 
