@@ -178,10 +178,10 @@ def prediction_balance(spark: SparkSession, data_dir: str, params: md.TreeParams
     scores = score_feature_table(spark, data_dir, params)
     labels = read_table(spark, data_dir, "application").select("SK_ID_CURR", "TARGET")
     rows = scores.join(labels, "SK_ID_CURR", "left")
-    classes = spark.range(2).select(F.col("id").cast("int").alias("label"))
-    # Two class rows: a tiny broadcast side.
-    pairs = rows.join(F.broadcast(classes), how="inner", on=(F.col("TARGET") == F.col("label")) | (F.col("prediction") == F.col("label").cast("double")))
-    return pairs.groupBy("segment", "label").agg(
+    # Each applicant is counted against both class labels in one grouped
+    # pass; partial aggregation keeps the doubled rows map-side.
+    per_label = rows.select("segment", "TARGET", "prediction", F.explode(F.array(F.lit(0), F.lit(1))).alias("label"))
+    return per_label.groupBy("segment", "label").agg(
         F.count_if(F.col("TARGET") == F.col("label")).alias("actual"),
         F.count_if(F.col("prediction") == F.col("label").cast("double")).alias("predicted"),
     )

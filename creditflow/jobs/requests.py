@@ -47,7 +47,7 @@ def _field_sql(name: str, numeric: bool) -> tuple[str, str]:
     return value, status
 
 
-def _parse_requests_sql() -> str:
+def _parse_requests_sql(with_channel: bool = False) -> str:
     values, statuses = [], []
     for f in rq.FIELDS:
         v, st = _field_sql(f, f in rq.NUMERIC_FIELDS)
@@ -56,17 +56,17 @@ def _parse_requests_sql() -> str:
     status_list = ", ".join(statuses)
     return f"""
 WITH first AS (
-  SELECT request_id, received_at, payload FROM (
-    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at) AS rn FROM scoring_requests) WHERE rn = 1
+  SELECT request_id, received_at, channel, payload FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, channel) AS rn FROM scoring_requests) WHERE rn = 1
 ), ok AS (
-  SELECT request_id, received_at, payload,
+  SELECT request_id, received_at, channel, payload,
          coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) END = 'OBJECT', false) AS obj FROM first
 ), typed AS (
-  SELECT request_id, received_at, obj, {", ".join(values)},
+  SELECT request_id, received_at, channel, obj, {", ".join(values)},
          CASE WHEN obj THEN list_min(list_filter([{status_list}], lambda x: x > 0)) END AS st
-  FROM (SELECT request_id, received_at, obj, CASE WHEN obj THEN payload END AS payload FROM ok)
+  FROM (SELECT request_id, received_at, channel, obj, CASE WHEN obj THEN payload END AS payload FROM ok)
 )
-SELECT request_id, received_at,
+SELECT request_id, received_at, {"channel, " if with_channel else ""}
   CASE WHEN NOT obj THEN 'invalid_json' WHEN st = 1 THEN 'missing_field' WHEN st = 2 THEN 'bad_number'
        WHEN st = 3 THEN 'bad_text' END AS reject_reason,
   {", ".join(f"CASE WHEN obj AND st IS NULL THEN {f} END AS {f}" for f in rq.FIELDS)}
@@ -84,9 +84,8 @@ def request_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REQUEST_REJECT_REPORT_SQL = """
-WITH p AS (""" + PARSE_REQUESTS_SQL + """), c AS (SELECT DISTINCT request_id, channel FROM scoring_requests),
-r AS (SELECT c.channel, coalesce(p.reject_reason, 'accepted') AS outcome, count(*) AS requests
-      FROM p JOIN c ON p.request_id = c.request_id GROUP BY 1, 2)
+WITH p AS (""" + _parse_requests_sql(with_channel=True) + """),
+r AS (SELECT channel, coalesce(reject_reason, 'accepted') AS outcome, count(*) AS requests FROM p GROUP BY 1, 2)
 SELECT channel, outcome, requests, requests / sum(requests) OVER (PARTITION BY channel) AS share FROM r
 """
 

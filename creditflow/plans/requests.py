@@ -106,9 +106,11 @@ def parse_requests(requests: DataFrame, with_channel: bool = False) -> DataFrame
     projection."""
     keep = ("request_id", "received_at", "channel")
     parsed = parse_payloads(requests, keep=keep)
+    # A request id delivered with differing content keeps its earliest
+    # delivery (ties broken by channel).
     rest = [c for c in parsed.columns if c != "request_id"]
     first = parsed.groupBy("request_id").agg(
-        F.min_by(F.struct(*rest), F.col("received_at")).alias("_first")
+        F.min_by(F.struct(*rest), F.struct("received_at", "channel")).alias("_first")
     )
     cols = ["request_id"] + [f"_first.{c}" for c in rest if with_channel or c != "channel"]
     return first.select(*cols)
