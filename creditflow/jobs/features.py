@@ -230,6 +230,39 @@ def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return fp.bureau_features(read_table(spark, data_dir, "bureau"), read_table(spark, data_dir, "bureau_balance"))
 
 
+def _bureau_features_sql() -> str:
+    from creditflow.functions.expressions import sanitize_name
+
+    doubles = {"AMT_CREDIT_SUM_OVERDUE", "AMT_CREDIT_MAX_OVERDUE", "AMT_CREDIT_SUM_DEBT"}
+    fn = {"max": "max", "mean": "avg", "sum": "sum"}
+    cols = []
+    for suffix, seg in fp.BUREAU_SEGMENTS.items():
+        in_seg = f"CREDIT_ACTIVE = '{seg}'"
+        for c, vs in fp.BUREAU_CATEGORIES.items():
+            for v in vs:
+                cols.append(
+                    f"avg(CASE WHEN {in_seg} THEN (CASE WHEN {c} IS NOT DISTINCT FROM '{v}' THEN 1 ELSE 0 END) END) "
+                    f"AS \"{c}_{sanitize_name(v)}_mean{suffix}\""
+                )
+        for c, aggs in fp.BUREAU_SPEC.items():
+            v = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in doubles else c
+            for a in aggs:
+                expr = f"CAST({fn[a]}({v}) FILTER (WHERE {in_seg}) AS DOUBLE)"
+                if a == "sum":
+                    expr = f"CASE WHEN count(*) FILTER (WHERE {in_seg}) > 0 THEN coalesce({expr}, 0) END"
+                cols.append(f"{expr} AS {c}_{a}{suffix}")
+    return f"""
+WITH r AS ({BALANCE_FEATURES_SQL}),
+c AS (SELECT b.*, r.BAD_STATUS_COUNT FROM bureau b LEFT JOIN r ON b.SK_ID_BUREAU = r.SK_ID_BUREAU
+      WHERE b.SK_ID_CURR IS NOT NULL AND b.CREDIT_ACTIVE IN ('Active', 'Closed'))
+SELECT SK_ID_CURR, {", ".join(cols)}
+FROM c GROUP BY SK_ID_CURR HAVING count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') > 0
+"""
+
+
+BUREAU_FEATURES_SQL = _bureau_features_sql()
+
+
 def aggregate_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overdue days and debt of active and of closed credits per applicant."""
     bureau = read_table(spark, data_dir, "bureau")
@@ -349,6 +382,56 @@ def join_feature_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return app.join(prev, "SK_ID_CURR", "left").join(inst, "SK_ID_CURR", "left").join(bur, "SK_ID_CURR", "left")
 
 
+JOIN_FEATURE_BLOCKS_SQL = f"""
+WITH prev AS ({PREVIOUS_FEATURES_SQL}), inst AS ({INSTALLMENT_FEATURES_SQL}), bur AS ({BUREAU_FEATURES_SQL})
+SELECT a.SK_ID_CURR, prev.AMT_ANNUITY_mean, inst.AMT_PAYMENT, bur.AMT_CREDIT_SUM_DEBT_sum_active
+FROM application a LEFT JOIN prev ON a.SK_ID_CURR = prev.SK_ID_CURR LEFT JOIN inst ON a.SK_ID_CURR = inst.SK_ID_CURR
+LEFT JOIN bur ON a.SK_ID_CURR = bur.SK_ID_CURR
+"""
+
+
+def _build_training_tables_sql() -> str:
+    feats = fp.WITH_BUREAU_FEATURES
+    pick = ", ".join(f'CAST(j."{c}" AS DOUBLE) AS "{c}"' for c in feats)
+    means = ", ".join(f'avg("{c}") AS "{c}"' for c in feats)
+    filled = ", ".join(f'coalesce(j."{c}", m."{c}") AS "{c}"' for c in feats)
+
+    def side(segment, cols):
+        names = ", ".join(f'"{c}"' for c in cols)
+        return (
+            f"SELECT SK_ID_CURR, '{segment}' AS segment, TARGET, feature, value FROM {segment} "
+            f"UNPIVOT INCLUDE NULLS (value FOR feature IN ({names}))"
+        )
+
+    def side_cte(segment, cols):
+        names = ", ".join(f'"{c}"' for c in cols)
+        return f"{segment} AS (SELECT SK_ID_CURR, TARGET, {names} FROM f WHERE segment = '{segment}')"
+
+    return f"""
+WITH app AS ({APPLICATION_FEATURES_SQL}), prev AS ({PREVIOUS_FEATURES_SQL}), inst AS ({INSTALLMENT_FEATURES_SQL}),
+bur AS ({BUREAU_FEATURES_SQL}),
+j0 AS (
+  SELECT app.*, prev.* EXCLUDE (SK_ID_CURR), inst.* EXCLUDE (SK_ID_CURR), bur.* EXCLUDE (SK_ID_CURR),
+         CASE WHEN bur.SK_ID_CURR IS NOT NULL THEN 'with_bureau' ELSE 'no_bureau' END AS segment,
+         CASE WHEN prev.SK_ID_PREV_nunique IS NOT NULL THEN 1 ELSE 0 END AS with_previous
+  FROM app LEFT JOIN prev ON app.SK_ID_CURR = prev.SK_ID_CURR LEFT JOIN inst ON app.SK_ID_CURR = inst.SK_ID_CURR
+  LEFT JOIN bur ON app.SK_ID_CURR = bur.SK_ID_CURR
+),
+j AS (SELECT j.SK_ID_CURR, j.TARGET, j.segment, {pick} FROM j0 j),
+m AS (SELECT segment, TARGET, {means} FROM j WHERE TARGET IS NOT NULL GROUP BY segment, TARGET),
+f AS (SELECT j.SK_ID_CURR, j.TARGET, j.segment, {filled} FROM j LEFT JOIN m ON j.segment = m.segment AND j.TARGET = m.TARGET),
+{side_cte("with_bureau", fp.WITH_BUREAU_FEATURES)},
+{side_cte("no_bureau", fp.NO_BUREAU_FEATURES)}
+{side("with_bureau", fp.WITH_BUREAU_FEATURES)}
+UNION ALL
+{side("no_bureau", fp.NO_BUREAU_FEATURES)}
+"""
+
+
+BUILD_TRAINING_TABLES_SQL = _build_training_tables_sql()
+INSPECT_APPLICANT_SQL = f"SELECT * FROM ({BUILD_TRAINING_TABLES_SQL}) WHERE SK_ID_CURR IN (100002, 100006)"
+
+
 def build_training_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build both training tables, write them and the organisation
     dictionary to a fresh run folder, and return the stored tables in long

@@ -344,7 +344,12 @@ def training_tables(tables: dict[str, DataFrame], label_fill: bool = True, stage
     before the segment means are taken, so the raw tables are aggregated
     once rather than once for the means and again for the output."""
     blocks = feature_blocks(tables, label_fill=label_fill)
-    joined = join_feature_blocks(blocks)
+    # Features become doubles before the segment fill, so a filled count
+    # (such as LATE_PAY of an applicant without instalments) keeps the
+    # fractional mean.
+    joined = join_feature_blocks(blocks).select(
+        KEY, LABEL, "segment", *[q(c).cast("double").alias(c) for c in WITH_BUREAU_FEATURES]
+    )
     if stage_dir is not None:
         joined.write.mode("errorifexists").parquet(stage_dir)
         joined = joined.sparkSession.read.parquet(stage_dir)
@@ -354,7 +359,7 @@ def training_tables(tables: dict[str, DataFrame], label_fill: bool = True, stage
     def side(segment: str) -> DataFrame:
         feats = SEGMENT_FEATURES[segment]
         return joined.where(F.col("segment") == segment).select(
-            KEY, LABEL, *[q(c).cast("double").alias(c) if c not in ("with_previous",) else q(c) for c in feats]
+            KEY, LABEL, *[q(c) for c in feats]
         )
 
     return TrainingTables(side("with_bureau"), side("no_bureau"), blocks.dictionary)

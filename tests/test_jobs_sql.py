@@ -25,6 +25,9 @@ CASES = {
     "rename_columns": (jf.rename_columns_job, jf.RENAME_COLUMNS_SQL),
     "category_shares": (jf.category_shares, jf.CATEGORY_SHARES_SQL),
     "presence_flag": (jf.presence_flag, jf.PRESENCE_FLAG_SQL),
+    "bureau_features": (jf.bureau_features, jf.BUREAU_FEATURES_SQL),
+    "join_feature_blocks": (jf.join_feature_blocks, jf.JOIN_FEATURE_BLOCKS_SQL),
+    "build_training_tables": (jf.build_training_tables, jf.BUILD_TRAINING_TABLES_SQL),
     "load_credit_tables": (jt.load_credit_tables, jt.LOAD_CREDIT_TABLES_SQL),
     "keep_columns": (jt.keep_columns, jt.KEEP_COLUMNS_SQL),
     "drop_columns": (jt.drop_columns, jt.DROP_COLUMNS_SQL),
@@ -82,7 +85,8 @@ def test_job_matches_sql(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", ["installment_features", "previous_features", "application_features",
-                                  "parse_requests", "data_quality_report", "group_total", "collapse_payments"])
+                                  "parse_requests", "data_quality_report", "group_total", "collapse_payments",
+                                  "bureau_features", "build_training_tables"])
 def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     """The odd table set holds nulls, repeated rows and repeated keys."""
     job, sql = CASES[name]
