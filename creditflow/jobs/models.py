@@ -239,6 +239,20 @@ def low_variance_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return variance_screen(table, fp.NO_BUREAU_FEATURES, threshold=0.0)
 
 
+def _low_variance_screen_sql() -> str:
+    from creditflow.jobs.features import BUILD_TRAINING_TABLES_SQL
+
+    return f"""
+WITH t AS ({BUILD_TRAINING_TABLES_SQL}),
+v AS (SELECT feature, CASE WHEN count(value) >= 2 THEN var_samp(value) END AS variance
+      FROM t WHERE segment = 'no_bureau' GROUP BY feature)
+SELECT feature, variance, coalesce(variance > 0, false) AS kept FROM v
+"""
+
+
+LOW_VARIANCE_SCREEN_SQL = _low_variance_screen_sql()
+
+
 # ------------------------------------------------------------- preprocessing
 
 SCALED_COLUMNS = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "EXT_SOURCE_2", "EXT_SOURCE_3"]

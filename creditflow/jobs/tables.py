@@ -133,6 +133,45 @@ def downcast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.downcast_plan(read_table(spark, data_dir, "bureau"))
 
 
+def _downcast_numeric_sql() -> str:
+    from pyspark.sql.types import DoubleType, LongType
+
+    from creditflow.schemas import BUREAU
+
+    width = "CASE {t} WHEN 'tinyint' THEN 1 WHEN 'smallint' THEN 2 WHEN 'int' THEN 4 WHEN 'float' THEN 4 ELSE 8 END"
+    parts = []
+    for f in BUREAU.fields:
+        c = f.name
+        if isinstance(f.dataType, LongType):
+            to = (
+                f"CASE WHEN min({c}) >= -128 AND max({c}) <= 127 THEN 'tinyint' "
+                f"WHEN min({c}) >= -32768 AND max({c}) <= 32767 THEN 'smallint' "
+                f"WHEN min({c}) >= -2147483648 AND max({c}) <= 2147483647 THEN 'int' ELSE 'bigint' END"
+            )
+            src = "bigint"
+        elif isinstance(f.dataType, DoubleType):
+            whole = (
+                f"count(*) > 0 AND count(*) FILTER (WHERE {c} IS NULL OR isnan({c})) = 0 "
+                f"AND coalesce(bool_and({c} = floor({c})), false)"
+            )
+            to = (
+                f"CASE WHEN {whole} AND min({c}) >= -2147483648 AND max({c}) <= 2147483647 THEN "
+                f"(CASE WHEN min({c}) >= -128 AND max({c}) <= 127 THEN 'tinyint' "
+                f"WHEN min({c}) >= -32768 AND max({c}) <= 32767 THEN 'smallint' ELSE 'int' END) ELSE 'float' END"
+            )
+            src = "double"
+        else:
+            continue
+        parts.append(f"SELECT '{c}' AS column_name, '{src}' AS from_type, {to} AS to_type, count(*) AS n FROM bureau")
+    return (
+        f"SELECT column_name, from_type, to_type, CAST(n * ({width.format(t='from_type')} - {width.format(t='to_type')}) AS BIGINT) "
+        "AS bytes_saved FROM (" + " UNION ALL ".join(parts) + ")"
+    )
+
+
+DOWNCAST_NUMERIC_SQL = _downcast_numeric_sql()
+
+
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-null count of each bureau column and whether it reaches 1,000."""
     bureau = read_table(spark, data_dir, "bureau")

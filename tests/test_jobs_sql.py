@@ -65,6 +65,8 @@ CASES = {
     "append_rows": (jr.append_rows, jr.APPEND_ROWS_SQL),
     "fitted_one_hot": (jr.fitted_one_hot, jr.FITTED_ONE_HOT_SQL),
     "train_test_split": (jm.train_test_split, jm.TRAIN_TEST_SPLIT_SQL),
+    "downcast_numeric": (jt.downcast_numeric, jt.DOWNCAST_NUMERIC_SQL),
+    "low_variance_screen": (jm.low_variance_screen, jm.LOW_VARIANCE_SCREEN_SQL),
     "class_weights": (jm.class_weights, jm.CLASS_WEIGHTS_SQL),
     "class_rebalance_sample": (jm.class_rebalance_sample, jm.CLASS_REBALANCE_SAMPLE_SQL),
     "standardize_features": (jm.standardize_features, jm.STANDARDIZE_FEATURES_SQL),
