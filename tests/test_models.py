@@ -44,3 +44,35 @@ def test_stages_save_and_load(spark, scratch):
     vals = [r.x for r in scaled.collect()]
     assert math.isclose(sum(vals), 0.0, abs_tol=1e-12)
     assert math.isclose(sum(v * v for v in vals) / 3, 1.0)
+
+
+def test_stream_scores_like_batch(spark, data_root, scratch):
+    """The checkpointed request stream gives the batch job's outcomes."""
+    from creditflow.jobs.models import stored_training_tables
+    from creditflow.plans import features as fp
+    from creditflow.plans import requests as rq
+    from creditflow.plans.scoring import score_requests
+    from creditflow.sources.tables import read_table
+    from creditflow.streaming.scoring import start_scoring
+
+    sf = os.path.join(data_root, "sf0.001")
+    tables = stored_training_tables(spark, sf, label_fill=False, folder=os.path.join(scratch, "tables"))
+    params = md.TreeParams(max_iter=2, min_instances_per_node=5)
+    model = md.gbt_pipeline(fp.NO_BUREAU_FEATURES, params).fit(md.labelled(tables["no_bureau"]))
+    path = md.model_path(os.path.join(scratch, "models"), "no_bureau_default_model", "1")
+    model.write().save(path)
+
+    requests = read_table(spark, sf, "scoring_requests")
+    source = os.path.join(scratch, "incoming")
+    requests.write.parquet(source)
+    batch = score_requests(rq.parse_requests(requests), tables["dictionary"], PipelineModel.load(path))
+    query = start_scoring(spark, source, tables["dictionary"], path, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    query.awaitTermination()
+    streamed = spark.read.parquet(os.path.join(scratch, "out"))
+
+    def outcomes(df):
+        return sorted((r.request_id, r.reject_reason, r.prediction, None if r.probability is None else round(r.probability, 12))
+                      for r in df.collect())
+
+    assert outcomes(streamed) == outcomes(batch)
+    assert streamed.count() == requests.select("request_id").distinct().count()
