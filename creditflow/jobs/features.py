@@ -458,16 +458,53 @@ def inspect_applicant(spark: SparkSession, data_dir: str, applicants=(100002, 10
 
 
 def split_by_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the joined applicant table on having earlier applications and
-    report, per side, each column's non-null count and whether it is kept
-    (the side without history drops columns under 1,000 values)."""
-    blocks = fp.feature_blocks(read_tables(spark, data_dir))
-    joined = fp.join_feature_blocks(blocks)
-    with_history, without_kept, report = fp.split_by_history(joined)
+    """Split the joined applicant table on having earlier applications, write
+    both sides (the side without history keeps only columns with at least
+    1,000 values) and report, per side, each column's non-null count and
+    whether it is kept."""
     from creditflow.operators.profiling import non_null_counts
 
+    folder = run_folder(spark, "history-split")
+    joined = fp.join_feature_blocks(fp.feature_blocks(read_tables(spark, data_dir)))
+    write_table(joined, f"{folder}/joined")
+    stored = spark.read.parquet(f"{folder}/joined")
+    with_history, without_kept, report = fp.split_by_history(stored)
+    write_table(with_history, f"{folder}/with_previous")
+    if without_kept.columns:
+        # A side whose every column is too sparse has nothing to store.
+        write_table(without_kept, f"{folder}/without_previous")
     kept_with = non_null_counts(with_history).select(
         F.lit("with_previous").alias("side"), "column_name", "non_null_count", F.lit(True).alias("kept")
     )
     kept_without = report.select(F.lit("without_previous").alias("side"), "column_name", "non_null_count", "kept")
     return kept_with.unionByName(kept_without)
+
+
+def _split_by_history_sql() -> str:
+    cols = (
+        ["SK_ID_CURR", "TARGET"] + fp.APPLICATION_FEATURES + fp.PREVIOUS_FEATURES + ["SK_ID_PREV_nunique"]
+        + fp.INSTALLMENT_FEATURES + fp.BUREAU_FEATURES + ["segment", "with_previous"]
+    )
+
+    def present(c):
+        if c == "segment":
+            return f'"{c}" IS NOT NULL'
+        return f'"{c}" IS NOT NULL AND NOT isnan(CAST("{c}" AS DOUBLE))'
+
+    def side(name, cond, kept):
+        return " UNION ALL ".join(
+            f"SELECT '{name}' AS side, '{c}' AS column_name, count(*) FILTER (WHERE {present(c)}) AS non_null_count, "
+            f"{kept.format(n=f'count(*) FILTER (WHERE {present(c)})')} AS kept FROM j0 WHERE {cond}"
+            for c in cols
+        )
+
+    joined = BUILD_TRAINING_TABLES_SQL.split("\nj AS (")[0].rstrip().rstrip(",")
+    return (
+        joined + "\n"
+        + side("with_previous", "SK_ID_PREV_nunique IS NOT NULL", "true")
+        + " UNION ALL "
+        + side("without_previous", "SK_ID_PREV_nunique IS NULL", "{n} >= 1000")
+    )
+
+
+SPLIT_BY_HISTORY_SQL = _split_by_history_sql()

@@ -28,6 +28,7 @@ CASES = {
     "bureau_features": (jf.bureau_features, jf.BUREAU_FEATURES_SQL),
     "join_feature_blocks": (jf.join_feature_blocks, jf.JOIN_FEATURE_BLOCKS_SQL),
     "build_training_tables": (jf.build_training_tables, jf.BUILD_TRAINING_TABLES_SQL),
+    "split_by_history": (jf.split_by_history, jf.SPLIT_BY_HISTORY_SQL),
     "load_credit_tables": (jt.load_credit_tables, jt.LOAD_CREDIT_TABLES_SQL),
     "keep_columns": (jt.keep_columns, jt.KEEP_COLUMNS_SQL),
     "drop_columns": (jt.drop_columns, jt.DROP_COLUMNS_SQL),
