@@ -336,7 +336,7 @@ class TrainingTables:
 def training_tables(tables: dict[str, DataFrame], label_fill: bool = True, stage_dir: str | None = None) -> TrainingTables:
     """The two per-applicant training tables: ``SK_ID_CURR``, ``TARGET`` and
     the segment's features in model order.  With ``label_fill`` (the
-    reference feature build) nulls are filled from class means, first in the
+    feature definition the models were designed on) nulls are filled from class means, first in the
     application block and then per segment; model training uses
     ``label_fill=False`` so that no label-derived value enters a feature.
 

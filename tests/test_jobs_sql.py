@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what the SQL states, on the
+"""Each job with a SQL statement returns exactly what the SQL states, on the
 sf0.01 tables (which include dirty rows: nulls, NaN, repeated rows)."""
 
 import os
