@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditflow.functions.expressions import lenient_number
+from creditflow.functions.expressions import NUMBER_PATTERN, sql_identifier, sql_literal
 
 NUMERIC_FIELDS = [
     "with_previous", "CNT_CHILDREN", "AMT_INCOME_TOTAL", "DAYS_BIRTH", "DAYS_EMPLOYED", "EXT_SOURCE2",
@@ -42,11 +42,10 @@ FIELDS = NUMERIC_FIELDS + TEXT_FIELDS
 _NUMBER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
 
 
-def _any(conds: list[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+def _number_sql(text: str) -> str:
+    """SQL for text read wholly as a finite decimal number, else null."""
+    value = f"CASE WHEN {text} RLIKE {sql_literal(NUMBER_PATTERN)} THEN try_cast({text} AS DOUBLE) END"
+    return f"CASE WHEN abs({value}) < CAST('Infinity' AS DOUBLE) THEN {value} END"
 
 
 def parse_payloads(requests: DataFrame, keep: tuple[str, ...] = ("request_id", "received_at")) -> DataFrame:
@@ -54,45 +53,50 @@ def parse_payloads(requests: DataFrame, keep: tuple[str, ...] = ("request_id", "
     ``reject_reason`` (null when accepted).  Row-wise and stateless, so it
     serves batch and streaming input alike.
 
-    Three narrow projections keep each generated method small: parse the
-    payload once, read every field's JSON type and raw value, then type the
-    fields and derive the reason."""
-    parsed = requests.select(*keep, F.try_parse_json("payload").alias("_v"))
-    raw = []
+    Built as SQL text in four narrow projections (parse the payload once;
+    read every field's JSON type and raw value; type the fields; derive the
+    reason), so the plan costs a handful of calls to build and each
+    generated method stays small."""
+    ids = [sql_identifier(k) for k in keep]
+    parsed = requests.selectExpr(*ids, "try_parse_json(payload) AS _v")
+    raw = [*ids, "coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false) AS _object"]
     for i, f in enumerate(FIELDS):
-        fv = F.try_variant_get(F.col("_v"), f"$['{f}']", "variant")
-        raw.append(F.schema_of_variant(fv).alias(f"_t{i}"))
+        path = sql_literal(f"$.{f}")
+        raw.append(f"schema_of_variant(try_variant_get(_v, {path}, 'variant')) AS _t{i}")
         if f in NUMERIC_FIELDS:
-            raw.append(F.try_variant_get(F.col("_v"), f"$['{f}']", "double").alias(f"_d{i}"))
-        raw.append(F.try_variant_get(F.col("_v"), f"$['{f}']", "string").alias(f"_s{i}"))
-    fields = parsed.select(*keep, F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)).alias("_object"), *raw)
+            raw.append(f"try_variant_get(_v, {path}, 'double') AS _d{i}")
+        raw.append(f"try_variant_get(_v, {path}, 'string') AS _s{i}")
+    fields = parsed.selectExpr(*raw)
 
-    typed_cols, status_cols = [], []
+    number_types = ", ".join(sql_literal(t) for t in _NUMBER_TYPES)
+    typed_cols = [*ids, "_object"] + [f"_t{i}" for i in range(len(FIELDS))]
     for i, f in enumerate(FIELDS):
-        t = F.col(f"_t{i}")
-        present = t.isNotNull() & (t != F.lit("VOID"))
         if f in NUMERIC_FIELDS:
-            is_number = t.isin(_NUMBER_TYPES) | t.startswith("DECIMAL")
-            value = F.when(is_number, F.col(f"_d{i}")).when(t == F.lit("STRING"), lenient_number(F.col(f"_s{i}")))
-            bad = 2
+            typed_cols.append(
+                f"CASE WHEN _t{i} IN ({number_types}) OR startswith(_t{i}, 'DECIMAL') THEN _d{i} "
+                f"WHEN _t{i} = 'STRING' THEN {_number_sql(f'_s{i}')} END AS {sql_identifier(f)}"
+            )
         else:
-            value = F.when(t == F.lit("STRING"), F.col(f"_s{i}"))
-            bad = 3
-        typed_cols.append(value.alias(f))
-        # 0 accepted, 1 missing, 2 bad number, 3 bad text
-        status_cols.append(F.when(~present, F.lit(1)).when(value.isNull(), F.lit(bad)).otherwise(F.lit(0)).alias(f"_st{i}"))
-    typed = fields.select(*keep, "_object", *typed_cols, *status_cols)
-
-    statuses = [F.col(f"_st{i}") for i in range(len(FIELDS))]
+            typed_cols.append(f"CASE WHEN _t{i} = 'STRING' THEN _s{i} END AS {sql_identifier(f)}")
+    typed = fields.selectExpr(*typed_cols)
+
+    # 0 accepted, 1 missing, 2 bad number, 3 bad text
+    statuses = []
+    for i, f in enumerate(FIELDS):
+        bad = 2 if f in NUMERIC_FIELDS else 3
+        statuses.append(
+            f"CASE WHEN _t{i} IS NULL OR _t{i} = 'VOID' THEN 1 WHEN {sql_identifier(f)} IS NULL THEN {bad} ELSE 0 END"
+        )
+    first_problem = f"array_min(filter(array({', '.join(statuses)}), x -> x > 0))"
     reason = (
-        F.when(~F.col("_object"), F.lit("invalid_json"))
-        .when(_any([s == 1 for s in statuses]), F.lit("missing_field"))
-        .when(_any([s == 2 for s in statuses]), F.lit("bad_number"))
-        .when(_any([s == 3 for s in statuses]), F.lit("bad_text"))
+        f"CASE WHEN NOT _object THEN 'invalid_json' ELSE element_at(map(1, 'missing_field', 2, 'bad_number', "
+        f"3, 'bad_text'), {first_problem}) END AS reject_reason"
+    )
+    with_reason = typed.selectExpr(*ids, reason, *[sql_identifier(f) for f in FIELDS])
+    return with_reason.selectExpr(
+        *ids, "reject_reason",
+        *[f"CASE WHEN reject_reason IS NULL THEN {sql_identifier(f)} END AS {sql_identifier(f)}" for f in FIELDS],
     )
-    with_reason = typed.select(*keep, reason.alias("reject_reason"), *FIELDS)
-    ok = F.col("reject_reason").isNull()
-    return with_reason.select(*keep, "reject_reason", *[F.when(ok, F.col(f)).alias(f) for f in FIELDS])
 
 
 def parse_requests(requests: DataFrame, with_channel: bool = False) -> DataFrame:
