@@ -263,7 +263,7 @@ FROM c GROUP BY SK_ID_CURR HAVING count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active
 BUREAU_FEATURES_SQL = _bureau_features_sql()
 
 
-def aggregate_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def overdue_and_debt_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overdue days and debt of active and of closed credits per applicant."""
     bureau = read_table(spark, data_dir, "bureau")
     spec = {"CREDIT_DAY_OVERDUE": ["mean", "max"], "AMT_CREDIT_SUM_DEBT": ["sum"]}
@@ -314,7 +314,7 @@ WHERE a.CREDIT_ACTIVE = 'Active'
 """
 
 
-def rename_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def debt_statistics_active(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debt max and mean per applicant, named ``<column>_<aggregate>_active``."""
     from creditflow.operators.aggregates import aggregate_by_spec
 

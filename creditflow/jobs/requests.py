@@ -111,7 +111,7 @@ FROM r
 """
 
 
-def truncated_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_annuity_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring-time annuity-over-credit ratio of each accepted request."""
     acc = _accepted(spark, data_dir)
     return acc.select(

@@ -228,7 +228,7 @@ FROM a LEFT JOIN m ON a.TARGET = m.TARGET
 """
 
 
-def safe_ratio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def credit_to_annuity_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit over annuity of each earlier application, null when not finite."""
     prev = read_table(spark, data_dir, "previous_application")
     return prev.select("SK_ID_PREV", safe_ratio("AMT_CREDIT", "AMT_ANNUITY").alias("CREDIT_TO_ANNUITY_RATIO"))

@@ -20,9 +20,9 @@ CASES = {
     "join_child_rollup": (jf.join_child_rollup, jf.JOIN_CHILD_ROLLUP_SQL),
     "previous_features": (jf.previous_features, jf.PREVIOUS_FEATURES_SQL),
     "application_features": (jf.application_features, jf.APPLICATION_FEATURES_SQL),
-    "aggregate_by_segment": (jf.aggregate_by_segment_job, jf.AGGREGATE_BY_SEGMENT_SQL),
+    "aggregate_by_segment": (jf.overdue_and_debt_by_segment, jf.AGGREGATE_BY_SEGMENT_SQL),
     "join_active_closed": (jf.join_active_closed, jf.JOIN_ACTIVE_CLOSED_SQL),
-    "rename_columns": (jf.rename_columns_job, jf.RENAME_COLUMNS_SQL),
+    "rename_columns": (jf.debt_statistics_active, jf.RENAME_COLUMNS_SQL),
     "category_shares": (jf.category_shares, jf.CATEGORY_SHARES_SQL),
     "presence_flag": (jf.presence_flag, jf.PRESENCE_FLAG_SQL),
     "bureau_features": (jf.bureau_features, jf.BUREAU_FEATURES_SQL),
@@ -41,7 +41,7 @@ CASES = {
     "drop_sparse_columns": (jt.drop_sparse_columns, jt.DROP_SPARSE_COLUMNS_SQL),
     "impute_mode": (jt.impute_mode, jt.IMPUTE_MODE_SQL),
     "impute_class_mean": (jt.impute_class_mean, jt.IMPUTE_CLASS_MEAN_SQL),
-    "safe_ratio": (jt.safe_ratio_job, jt.SAFE_RATIO_SQL),
+    "safe_ratio": (jt.credit_to_annuity_ratio, jt.SAFE_RATIO_SQL),
     "debt_to_income_ratio": (jt.debt_to_income_ratio, jt.DEBT_TO_INCOME_RATIO_SQL),
     "distinct_rows": (jt.distinct_rows, jt.DISTINCT_ROWS_SQL),
     "group_total": (jt.group_total, jt.GROUP_TOTAL_SQL),
@@ -58,7 +58,7 @@ CASES = {
     "parse_requests": (jr.parse_requests, jr.PARSE_REQUESTS_SQL),
     "request_reject_report": (jr.request_reject_report, jr.REQUEST_REJECT_REPORT_SQL),
     "coerce_numeric": (jr.coerce_numeric, jr.COERCE_NUMERIC_SQL),
-    "truncated_ratio": (jr.truncated_ratio_job, jr.TRUNCATED_RATIO_SQL),
+    "truncated_ratio": (jr.request_annuity_ratio, jr.TRUNCATED_RATIO_SQL),
     "one_hot_exact": (jr.one_hot_exact, jr.ONE_HOT_EXACT_SQL),
     "one_hot_contains": (jr.one_hot_contains, jr.ONE_HOT_CONTAINS_SQL),
     "lookup_codes": (jr.lookup_codes, jr.LOOKUP_CODES_SQL),
