@@ -87,16 +87,20 @@ def split(table: DataFrame, test_percent: int = 30) -> tuple[DataFrame, DataFram
     return marked.where(F.col("split") == "train").drop("split"), marked.where(F.col("split") == "test").drop("split")
 
 
+def probability_and_prediction(transformed: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns, the probability of default and the 0/1 prediction:
+    1.0 when that probability is at least 0.5."""
+    p = vector_to_array("probability")[1]
+    return transformed.select(*keep, p.alias("probability")).withColumn(
+        "prediction", F.when(F.col("probability") >= 0.5, F.lit(1.0)).otherwise(F.lit(0.0))
+    )
+
+
 def scored(model: PipelineModel, table: DataFrame) -> DataFrame:
     """``SK_ID_CURR``, ``label`` (when present), probability of default and
     the 0/1 prediction."""
-    out = model.transform(table)
     keep = [KEY] + (["label"] if "label" in table.columns else [])
-    return out.select(
-        *keep,
-        vector_to_array("probability")[1].alias("probability"),
-        F.col("prediction").cast("double").alias("prediction"),
-    )
+    return probability_and_prediction(model.transform(table), keep)
 
 
 def roc_auc(predictions: DataFrame) -> float | None:

@@ -76,14 +76,9 @@ def request_features(requests: DataFrame, dictionary: DataFrame, unseen_code: in
 def score(model: PipelineModel, features: DataFrame, keep: list[str]) -> DataFrame:
     """Model probability of default and the 0/1 prediction, next to
     ``keep`` columns."""
-    from pyspark.ml.functions import vector_to_array
+    from creditflow.plans.modeling import probability_and_prediction
 
-    scored = model.transform(features)
-    return scored.select(
-        *keep,
-        vector_to_array("probability")[1].alias("probability"),
-        F.col("prediction").cast("double").alias("prediction"),
-    )
+    return probability_and_prediction(model.transform(features), keep)
 
 
 def score_requests(parsed: DataFrame, dictionary: DataFrame, model: PipelineModel) -> DataFrame:
