@@ -9,6 +9,7 @@ from creditflow.functions.expressions import flag, nan_to_null
 from creditflow.operators.aggregates import aggregate_by_segment
 from creditflow.operators.columns import add_suffix, q
 from creditflow.plans import features as fp
+from creditflow.plans.modeling import for_each_segment
 from creditflow.sources.sinks import write_table
 from creditflow.sources.tables import read_table, read_tables
 from creditflow.sources.workspace import run_folder
@@ -442,9 +443,10 @@ def build_training_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_training_tables(spark: SparkSession, tables: dict, out: str) -> DataFrame:
     built = fp.training_tables(tables, label_fill=True, stage_dir=f"{out}/joined")
-    write_table(built.with_bureau, f"{out}/with_bureau")
-    write_table(built.no_bureau, f"{out}/no_bureau")
-    write_table(built.dictionary, f"{out}/organisation_dictionary")
+    outputs = {"with_bureau": built.with_bureau, "no_bureau": built.no_bureau, "organisation_dictionary": built.dictionary}
+    # The three writes are independent jobs over the staged table; they run
+    # concurrently.
+    for_each_segment(lambda name: write_table(outputs[name], f"{out}/{name}"), list(outputs))
     stored_with = spark.read.parquet(f"{out}/with_bureau")
     stored_without = spark.read.parquet(f"{out}/no_bureau")
     return fp.to_long(stored_with, "with_bureau", fp.WITH_BUREAU_FEATURES).unionByName(

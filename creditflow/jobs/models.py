@@ -28,9 +28,8 @@ def stored_training_tables(spark: SparkSession, data_dir: str, label_fill: bool,
     executor recomputes from Parquet instead of from the raw tables."""
     folder = folder or run_folder(spark, "training-tables" if label_fill else "model-tables")
     built = fp.training_tables(read_tables(spark, data_dir), label_fill=label_fill, stage_dir=f"{folder}/joined")
-    write_table(built.with_bureau, f"{folder}/with_bureau")
-    write_table(built.no_bureau, f"{folder}/no_bureau")
-    write_table(built.dictionary, f"{folder}/organisation_dictionary")
+    outputs = {"with_bureau": built.with_bureau, "no_bureau": built.no_bureau, "organisation_dictionary": built.dictionary}
+    md.for_each_segment(lambda name: write_table(outputs[name], f"{folder}/{name}"), list(outputs))
     return {
         "with_bureau": spark.read.parquet(f"{folder}/with_bureau"),
         "no_bureau": spark.read.parquet(f"{folder}/no_bureau"),
@@ -103,11 +102,11 @@ FROM application a, m WHERE a.TARGET IS NOT NULL GROUP BY a.TARGET
 def _fit_segments(spark: SparkSession, data_dir: str, params: md.TreeParams | None = None, folder: str | None = None):
     folder = folder or run_folder(spark, "models")
     tables = stored_training_tables(spark, data_dir, label_fill=False, folder=f"{folder}/tables")
-    results = []
-    for segment, feats in fp.SEGMENT_FEATURES.items():
+    def fit(segment: str):
         path = md.model_path(f"{folder}/models", f"{segment}_default_model", MODEL_VERSION)
-        results.append(md.train_segment(tables[segment], feats, segment, params, save_to=path))
-    return tables, results
+        return md.train_segment(tables[segment], fp.SEGMENT_FEATURES[segment], segment, params, save_to=path)
+
+    return tables, md.for_each_segment(fit, list(fp.SEGMENT_FEATURES))
 
 
 def train_segment_models(spark: SparkSession, data_dir: str, params: md.TreeParams | None = None) -> DataFrame:
@@ -213,9 +212,12 @@ def train_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A class-weighted logistic regression per segment, on standardised
     features, with the same hold-out as the boosted trees."""
     tables = stored_training_tables(spark, data_dir, label_fill=False)
+    def fit(segment: str):
+        feats = fp.SEGMENT_FEATURES[segment]
+        return md.train_segment(tables[segment], feats, segment, pipeline=md.logistic_pipeline(feats))
+
     parts = []
-    for segment, feats in fp.SEGMENT_FEATURES.items():
-        r = md.train_segment(tables[segment], feats, segment, pipeline=md.logistic_pipeline(feats))
+    for segment, r in zip(fp.SEGMENT_FEATURES, md.for_each_segment(fit, list(fp.SEGMENT_FEATURES))):
         parts.append(spark.range(1).select(
             F.lit(segment).alias("segment"), F.lit(r.n_train).cast("long").alias("n_train"),
             F.lit(r.n_test).cast("long").alias("n_test"), F.lit(r.auc).cast("double").alias("auc"),

@@ -158,6 +158,19 @@ def train_segment(
     return SegmentResult(segment, model, save_to, counts[0], counts[1], roc_auc(predictions), predictions)
 
 
+def for_each_segment(fit, segments: list[str]) -> list:
+    """Run ``fit`` for every segment (or any independent part) concurrently,
+    results in input order.
+
+    Each segment's model is an independent chain of Spark jobs; submitting
+    them from separate threads lets the scheduler run both on the cluster at
+    once instead of leaving cores idle between one segment's small jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(segments)) as pool:
+        return list(pool.map(fit, segments))
+
+
 def model_path(root: str, name: str, version: str) -> str:
     """Where a model is stored: ``<root>/<name>/<version>``."""
     return f"{root.rstrip('/')}/{name}/{version}"
