@@ -148,3 +148,37 @@ def test_missing_profile_ranks(spark):
     df = spark.createDataFrame([(1, None, float("nan")), (2, None, 1.0)], "a long, b string, c double")
     out = {r.column_name: (r.Total_Null, r.rank) for r in profiling.missing_profile(df).collect()}
     assert out == {"b": (2, 1), "c": (1, 2), "a": (0, 3)}
+
+
+def test_coerce_numeric_strict_fails_on_bad_text(spark):
+    # Made-up malformed amounts.
+    df = spark.createDataFrame([("12.5",), ("n/a",)], "x string")
+    assert [r.x for r in cleaning.coerce_numeric(df, ["x"]).collect()] == [12.5, None]
+    with pytest.raises(Exception):
+        cleaning.coerce_numeric(df, ["x"], strict=True).collect()
+
+
+def test_fitted_one_hot_unseen_value(spark):
+    from creditflow.operators.stages import VocabularyOneHot
+
+    train = spark.createDataFrame([("a",), ("b",), (None,)], "c string")
+    other = spark.createDataFrame([("a",), ("z",)], "c string")
+    keep = VocabularyOneHot(inputCol="c", handleInvalid="keep").fit(train)
+    assert [tuple(r) for r in keep.transform(other).select("c_a", "c_b").collect()] == [(1, 0), (0, 0)]
+    strict = VocabularyOneHot(inputCol="c").fit(train)
+    with pytest.raises(Exception):
+        strict.transform(other).collect()
+
+
+def test_ordinal_encoder_binary_order(spark):
+    from creditflow.operators.stages import OrdinalEncoder
+
+    df = spark.createDataFrame([("b",), ("B",), ("b ",), (None,), ("a",)], "c string")
+    out = [r.code for r in OrdinalEncoder(inputCol="c", outputCol="code").fit(df).transform(df).collect()]
+    assert out == [2, 0, 3, None, 1]
+
+
+def test_class_weights(spark):
+    df = spark.createDataFrame([(i, 1 if i < 2 else 0) for i in range(8)] + [(99, None)], "k long, TARGET int")
+    out = {r.k: r.weight for r in sampling.class_weights(df, "TARGET").collect()}
+    assert out[0] == 3.0 and out[5] == 1.0 and 99 not in out
