@@ -116,3 +116,37 @@ def test_confusion_label_auc(spark):
     out = md.confusion(spark.createDataFrame(rows, "label double, prediction double")).collect()[0]
     assert (out.tp, out.fn, out.tn, out.fp) == (2, 1, 3, 1)
     assert math.isclose(out.auc_label, (2 / 3 + 3 / 4) / 2)
+
+
+def test_request_features_worked_example(spark):
+    """One hand-entered applicant taken through the scoring features."""
+    from creditflow.operators.encoding import literal_table
+    from creditflow.plans.scoring import request_features
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    # A made-up applicant in request form.
+    fields = {
+        "with_previous": 1, "CNT_CHILDREN": 0, "AMT_INCOME_TOTAL": 171000, "DAYS_BIRTH": -11961,
+        "DAYS_EMPLOYED": -4786, "EXT_SOURCE2": 0.514163, "EXT_SOURCE3": 0.661024, "DEF_60_CNT_SOCIAL_CIRCLE": 0,
+        "AMT_REQ_CREDIT_BUREAU_DAY": 0, "AMT_REQ_CREDIT_BUREAU_YEAR": 0,
+        "ORGANIZATION_TYPE_TEXT": "Business Entity Type 1", "NAME_INCOME_TYPE": "Commercial associate",
+        "OCCUPATION_TYPE": "Laborers", "NAME_CONTRACT_TYPE": "Consumer loans", "NAME_PORTFOLIO": "POS",
+        "NAME_CONTRACT_STATUS": "Approved", "CURR_AMT_ANNUITY": 10000, "CURR_AMT_CREDIT": 183623,
+        "AMT_CREDIT": 247406, "AMT_ANNUITY_min": 19065, "AMT_ANNUITY_max": 19065, "AMT_ANNUITY_mean": 19065,
+        "APPLICATION_CREDIT_DIFF_min": -13122, "APPLICATION_CREDIT_DIFF_max": -13122,
+        "APPLICATION_CREDIT_DIFF_mean": -13122, "PREV_REFUSED_COUNT": 0, "PREV_APPROVED_COUNT": 2,
+        "AMT_PAYMENT": 194556, "LATE_PAY": 0, "AMT_MISS": 0,
+    }
+    parsed = rq.parse_requests(_request(spark, [("x", json.dumps(fields))]))
+    schema = StructType([StructField("ORGANIZATION_TYPE_TEXT", StringType()), StructField("ORGANIZATION_TYPE", LongType(), False)])
+    dictionary = literal_table(spark, [("Business Entity Type 1", 4)], schema)
+    row = request_features(parsed, dictionary).collect()[0]
+    assert math.isclose(row.ANNUITY_OVER_CREDIT_RATIO, 10000 / 183623)
+    assert math.isclose(row.CREDIT_TO_ANNUITY_RATIO_mean, 247406 / 19065)
+    assert math.isclose(row.CREDIT_TO_ANNUITY_RATIO_max, 247406 / 19065)
+    assert row.ORGANIZATION_TYPE == 4.0
+    indicators = [c for c in fp.NO_BUREAU_FEATURES if c.startswith(("NAME_", "OCCUPATION_"))]
+    assert sorted(c for c in indicators if row[c] == 1.0) == [
+        "NAME_CONTRACT_STATUS_Approved_mean", "NAME_CONTRACT_TYPE_Consumer_loans_mean",
+        "NAME_INCOME_TYPE_Commercial_associate", "NAME_PORTFOLIO_POS_mean", "OCCUPATION_TYPE_Laborers",
+    ]
