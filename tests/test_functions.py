@@ -1,8 +1,6 @@
 """Scalar expressions on hand-built rows."""
 
-import math
 
-from pyspark.sql import functions as F
 
 from creditflow.functions import days_from, lenient_number, safe_ratio, sanitize_name, truncated_ratio
 

@@ -2,12 +2,10 @@
 learned perfectly, models survive save and load, and the stream scores
 requests as the batch job does."""
 
-import json
 import math
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from creditflow.operators.stages import MeanFiller, MeanFillerModel, OrdinalEncoder, Standardizer
 from creditflow.plans import modeling as md

@@ -3,9 +3,6 @@
 import json
 import math
 
-import pytest
-from pyspark.sql import functions as F
-
 from creditflow.plans import features as fp
 from creditflow.plans import modeling as md
 from creditflow.plans import requests as rq
