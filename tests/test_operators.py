@@ -182,3 +182,13 @@ def test_class_weights(spark):
     df = spark.createDataFrame([(i, 1 if i < 2 else 0) for i in range(8)] + [(99, None)], "k long, TARGET int")
     out = {r.k: r.weight for r in sampling.class_weights(df, "TARGET").collect()}
     assert out[0] == 3.0 and out[5] == 1.0 and 99 not in out
+
+
+def test_join_suffixed(spark):
+    from creditflow.operators.joins import join_suffixed
+
+    before = spark.createDataFrame([(1, "a", 5), (2, "b", 6)], "k long, t string, x int")
+    after = spark.createDataFrame([(1, 0), (2, 1)], "k long, t int")
+    out = join_suffixed(before, after, "k")
+    assert out.columns == ["k", "t_x", "x", "t_y"]
+    assert sorted((r.t_x, r.t_y) for r in out.collect()) == [("a", 0), ("b", 1)]
