@@ -37,6 +37,7 @@ from creditflow.operators.aggregates import aggregate_by_segment, share_columns
 from creditflow.operators.cleaning import class_means, column_modes, fill_by_class, sentinel_to_null
 from creditflow.operators.columns import q
 from creditflow.operators.encoding import apply_dictionary, code_dictionary, exact_indicators, null_like
+from creditflow.operators.joins import left_join_blocks
 from creditflow.schemas import (
     BAD_STATUSES,
     CONTRACT_STATUSES,
@@ -305,10 +306,10 @@ def join_feature_blocks(blocks: Blocks) -> DataFrame:
     """Every application row once, with the previous, instalment and bureau
     blocks left-joined by applicant; ``segment`` and ``with_previous`` mark
     which blocks matched.  Block rows of unknown applicants are dropped."""
-    joined = (
-        blocks.application.join(blocks.previous, KEY, "left")
-        .join(blocks.installments, KEY, "left")
-        .join(blocks.bureau.withColumn("_bureau_row", F.lit(True)), KEY, "left")
+    joined = left_join_blocks(
+        blocks.application,
+        [blocks.previous, blocks.installments, blocks.bureau.withColumn("_bureau_row", F.lit(True))],
+        KEY,
     )
     return joined.withColumns({
         "segment": F.when(F.col("_bureau_row"), F.lit("with_bureau")).otherwise(F.lit("no_bureau")),
