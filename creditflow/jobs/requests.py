@@ -93,7 +93,7 @@ SELECT channel, outcome, requests, requests / sum(requests) OVER (PARTITION BY c
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income field of each request as sent, and read leniently as a
     number."""
-    req = read_table(spark, data_dir, "scoring_requests").select("request_id", "payload").distinct()
+    req = rq.earliest_deliveries(read_table(spark, data_dir, "scoring_requests"), ["payload"])
     raw = F.get_json_object("payload", "$.AMT_INCOME_TOTAL")
     obj = F.coalesce(F.schema_of_variant(F.try_parse_json("payload")).startswith("OBJECT"), F.lit(False))
     with_raw = req.select("request_id", F.when(obj, raw).alias("raw"))
@@ -101,10 +101,13 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COERCE_NUMERIC_SQL = f"""
-WITH r AS (
-  SELECT DISTINCT request_id,
+WITH f AS (
+  SELECT request_id, payload FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, channel) AS rn FROM scoring_requests) WHERE rn = 1
+), r AS (
+  SELECT request_id,
     CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN json_extract_string(payload, '$.AMT_INCOME_TOTAL') END AS raw
-  FROM scoring_requests)
+  FROM f)
 SELECT request_id, raw,
   CASE WHEN regexp_full_match(raw, '{NUMBER_PATTERN}') AND NOT isinf(TRY_CAST(raw AS DOUBLE)) THEN TRY_CAST(raw AS DOUBLE) END AS value
 FROM r

@@ -120,6 +120,15 @@ def parse_requests(requests: DataFrame, with_channel: bool = False) -> DataFrame
     return first.select(*cols)
 
 
+def earliest_deliveries(requests: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per request id with ``columns`` from its earliest delivery
+    (ties broken by channel); one grouped aggregate, combined map-side."""
+    first = requests.groupBy("request_id").agg(
+        F.min_by(F.struct(*columns), F.struct("received_at", "channel")).alias("_first")
+    )
+    return first.select("request_id", *[f"_first.{c}" for c in columns])
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull())
 
