@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.functions.expressions import flag, nan_to_null, sanitize_name
+from creditflow.functions.expressions import flag, nan_to_null, sanitize_name, sql_identifier, sql_literal
 from creditflow.operators.columns import flat_name, q
 
 # Aggregate names of a spec and their builders over a (possibly masked) column.
@@ -100,14 +100,35 @@ def aggregate_by_segment(
     ``require`` (a suffix), only keys with rows in that segment are kept."""
     seg_values = list(segments.values())
     rows = df.where(q(key).isNotNull() & q(segment_col).isin(seg_values))
-    aggs = [F.count_if(q(segment_col) == F.lit(v)).alias(f"_rows{s}") for s, v in segments.items()]
+    # Built as SQL text, one expression per output: a spec with shares over
+    # two segments has well over a hundred outputs.
+    seg = sql_identifier(segment_col)
+    aggs = [f"count_if({seg} = {sql_literal(v)}) AS {sql_identifier('_rows' + s)}" for s, v in segments.items()]
     for suffix, value in segments.items():
-        in_seg = q(segment_col) == F.lit(value)
-        has_rows = F.count_if(in_seg) > 0
+        in_seg = f"{seg} = {sql_literal(value)}"
         for column, values in (shares or {}).items():
-            aggs += share_columns(column, values, where=in_seg, suffix=f"_mean{suffix}", naming=naming)
-        aggs += spec_columns(spec, where=in_seg, suffix=suffix, sum_default=F.when(has_rows, F.lit(0.0)))
-    out = rows.groupBy(key).agg(*aggs)
+            c = sql_identifier(column)
+            for v in values:
+                name = sql_identifier(f"{column}_{naming(v)}_mean{suffix}")
+                aggs.append(
+                    f"avg(CASE WHEN {in_seg} THEN (CASE WHEN {c} <=> {sql_literal(v)} THEN 1 ELSE 0 END) END) AS {name}"
+                )
+        for column, fns in spec.items():
+            c = sql_identifier(column)
+            value = f"nanvl(CAST({c} AS DOUBLE), CAST(NULL AS DOUBLE))"
+            for fn in fns:
+                name = sql_identifier(flat_name(column, fn) + suffix)
+                if fn in ("min", "max", "mean", "sum"):
+                    sql_fn = {"mean": "avg"}.get(fn, fn)
+                    expr = f"CAST({sql_fn}(CASE WHEN {in_seg} THEN {value} END) AS DOUBLE)"
+                    if fn == "sum":
+                        expr = f"coalesce({expr}, CASE WHEN count_if({in_seg}) > 0 THEN 0.0D END)"
+                elif fn == "count":
+                    expr = f"count(CASE WHEN {in_seg} THEN {c} END)"
+                else:
+                    expr = f"count(DISTINCT CASE WHEN {in_seg} THEN {c} END)"
+                aggs.append(f"{expr} AS {name}")
+    out = rows.groupBy(key).agg(*[F.expr(a) for a in aggs])
     if require is not None:
         out = out.where(F.col(f"_rows{require}") > 0)
     return out.drop(*[f"_rows{s}" for s in segments])
