@@ -3,6 +3,8 @@
 import json
 import math
 
+from pyspark.sql import functions as F
+
 from creditflow.plans import features as fp
 from creditflow.plans import modeling as md
 from creditflow.plans import requests as rq
@@ -147,3 +149,25 @@ def test_request_features_worked_example(spark):
         "NAME_CONTRACT_STATUS_Approved_mean", "NAME_CONTRACT_TYPE_Consumer_loans_mean",
         "NAME_INCOME_TYPE_Commercial_associate", "NAME_PORTFOLIO_POS_mean", "OCCUPATION_TYPE_Laborers",
     ]
+
+
+def test_blocks_survive_repartitioning_and_joins_add_no_rows(spark, data_root):
+    import os
+
+    from creditflow.sources.tables import read_tables
+
+    tables = read_tables(spark, os.path.join(data_root, "sf0.001"))
+    shuffled = {name: df.repartition(5).orderBy(F.rand(3)) for name, df in tables.items()}
+    for build in (fp.installment_features, fp.previous_features):
+        source = "installments_payments" if build is fp.installment_features else "previous_application"
+        a = sorted(tuple(r) for r in build(tables[source]).collect())
+        b = sorted(tuple(r) for r in build(shuffled[source]).collect())
+        assert len(a) == len(b)
+        for ra, rb in zip(a, b):
+            # Double sums may differ in the last bit with the addition order.
+            for x, y in zip(ra, rb):
+                assert (x is None and y is None) or x == y or math.isclose(x, y, rel_tol=1e-12)
+    joined = fp.join_feature_blocks(fp.feature_blocks(tables))
+    assert joined.count() == tables["application"].count()
+    segments = {r.segment: r["count"] for r in joined.groupBy("segment").count().collect()}
+    assert sum(segments.values()) == tables["application"].count()
