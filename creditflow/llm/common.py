@@ -6,10 +6,13 @@ import hashlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditflow.sources.workspace import run_folder
 
 ASCII_SPACE = " \t\n\x0b\x0c\r"
+#: Stored tables of narrow rows are broadcast up to this many rows; beyond it Spark shuffles them.
+BROADCAST_ROWS = 500_000
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -24,6 +27,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hinted(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """A stored table, marked for broadcast if it has few enough rows."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def hash128(value: bytes) -> tuple[int, int]:
     """Two signed 64-bit halves of a 128-bit digest; equal on every machine."""
     digest = hashlib.blake2b(value, digest_size=16).digest()

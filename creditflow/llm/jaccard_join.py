@@ -27,14 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from creditflow.llm.common import hash128, read_documents, stored, window_hashes
+from creditflow.llm.common import hash128, hinted, read_documents, stored, window_hashes
 from creditflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 #: Shingle counts are kept for this many hash ranges.  They only order shingles
 #: from rare to frequent; results do not depend on them.
-SKETCH_BITS = 19
+SKETCH_BITS = 17
 #: Shingles that one task compares at once; larger regions are dealt over several tasks.
 BLOCK_SHINGLES = 2_000_000
 CELL_PIVOTS = 6
@@ -94,15 +94,6 @@ def rarest_shingles(documents: DataFrame, levels: np.ndarray, percent: int) -> D
     )
 
 
-def shingle_sets(documents: DataFrame) -> DataFrame:
-    def run(batches):
-        for batch in batches:
-            sets = [shingle_set(text).view(np.int64) for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, shingles array<long>")
-
-
 class Region:
     """Documents of one region, joined by distance around pivots."""
 
@@ -162,7 +153,7 @@ class Region:
 
 def region_links(percent: int):
     def run(region: pd.DataFrame) -> pd.DataFrame:
-        joined = Region(region["doc_id"].to_numpy(), region["shingles"].tolist(), percent)
+        joined = Region(region["doc_id"].to_numpy(), [shingle_set(text) for text in region["text"]], percent)
         joined.join(np.arange(len(region)))
         return pd.DataFrame(joined.links, columns=["a", "b"], dtype="int64")
 
@@ -173,8 +164,6 @@ def find_links(documents: DataFrame, candidates: DataFrame, percent: int, block_
     """Links that connect what is connected, among ``candidates``
     (``shingle, doc_id, n_shingles``); returns ``node, component``."""
     spark = documents.sparkSession
-    texts = documents.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stored(shingle_sets(texts).dropDuplicates(["doc_id"]), "shingle-sets")
     links = spark.createDataFrame([], "a long, b long")
     groups = None
     while True:
@@ -189,7 +178,7 @@ def find_links(documents: DataFrame, candidates: DataFrame, percent: int, block_
                 .drop("first", "last")
             )
         placed = stored(candidates.join(pivots, "shingle"), "regions")
-        regions = placed.select("pivot", "doc_id", "n_shingles").distinct()
+        regions = stored(placed.select("pivot", "doc_id", "n_shingles").distinct(), "region-members")
         blocks = stored(
             regions.groupBy("pivot")
             .agg(F.sum("n_shingles").alias("weight"), F.count(F.lit(1)).alias("members"))
@@ -205,7 +194,7 @@ def find_links(documents: DataFrame, candidates: DataFrame, percent: int, block_
             ).alias("block"),
         )
         found = (
-            dealt.join(sets, "doc_id")
+            documents.select("doc_id", "text").join(hinted(stored(dealt, "dealt-members")), "doc_id")
             .groupBy("pivot", "block")
             .applyInPandas(region_links(percent), "a long, b long")
         )
@@ -231,12 +220,17 @@ def group_near_copies(
     described = stored(rarest_shingles(documents, levels, percent), "shingle-prefixes")
     classes = described.where("high is not null").groupBy("high", "low").agg(F.min("doc_id").alias("first_id"))
     classes = stored(classes, "shingle-classes")
-    rare = described.where("high is not null").select(
-        F.explode("rarest").alias("shingle"), "doc_id", "n_shingles", "high"
+    copies = stored(
+        described.join(classes, ["high", "low"]).where("doc_id > first_id").select("doc_id").distinct(), "exact-copies"
+    )
+    rare = described.join(hinted(copies), "doc_id", "left_anti").select("doc_id", F.explode("rarest").alias("shingle"))
+    shared = (
+        rare.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last")
+        .select("shingle")
     )
-    shared = rare.groupBy("shingle").agg(F.min("high").alias("x"), F.max("high").alias("y")).where("x < y").select("shingle")
-    firsts = classes.select(F.col("first_id").alias("doc_id"))
-    candidates = rare.drop("high").join(shared, "shingle").join(firsts, "doc_id", "left_semi").distinct()
+    sizes = described.select("doc_id", "n_shingles")
+    candidates = rare.join(shared, "shingle").distinct().join(sizes, "doc_id").distinct()
     groups = find_links(documents, stored(candidates, "shared-shingles"), percent, block_shingles)
     return (
         described.select("doc_id", "n_shingles", "high", "low")

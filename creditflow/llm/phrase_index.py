@@ -13,13 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditflow.llm.common import read_documents, stored
+from creditflow.llm.common import hinted, read_documents, stored
 
 WINDOW_WORDS = 10
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Benchmark windows and terms are broadcast up to this many rows; beyond it Spark shuffles them.
-BROADCAST_ROWS = 200_000
 
 
 def words_of(text: str) -> Column:
@@ -29,11 +27,6 @@ def words_of(text: str) -> Column:
     return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(WORD), F.lit(0))
 
 
-def hinted(df: DataFrame) -> DataFrame:
-    """Broadcast a stored table if it has few rows."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """``item_id, terms``: the windows of each item; an item shorter than a window is one."""
     last = F.greatest(F.size("words") - window_words, F.lit(0))
