@@ -10,9 +10,10 @@ distance to any pivot.
    document sharing the shingle.  Documents that share none lie at a distance
    where no link is possible.
 3. A region picks pivots of its own.  Each pivot's Voronoi cell, widened by
-   twice the radius, is joined recursively; a cell that no longer shrinks is
-   compared exactly, pair by pair, without pairs that are already connected or
-   that the triangle inequality rules out.
+   twice the radius, is joined recursively.  Where cells overlap too much to
+   help, documents are compared exactly, without pairs that are already
+   connected, that the triangle inequality rules out or that share no rare
+   shingle.
 4. A region too large for one task is dealt over blocks that all hold its
    pivot.  What stays unconnected there goes through another round with the
    next pivots.
@@ -20,8 +21,10 @@ distance to any pivot.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +42,9 @@ SKETCH_BITS = 17
 BLOCK_SHINGLES = 2_000_000
 CELL_PIVOTS = 6
 SMALLEST_CELL = 24
+#: Cells are joined one by one only if together they hold at most so many times
+#: the documents of their region.
+MOST_OVERLAP = 1.5
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -102,6 +108,9 @@ class Region:
         self.sizes = np.array([len(one) for one in sets])
         flat, codes = np.unique(np.concatenate(sets), return_inverse=True)
         self.codes = np.split(codes, np.cumsum(self.sizes)[:-1])
+        self.holders = np.repeat(np.arange(len(ids)), self.sizes)[np.argsort(codes, kind="stable")]
+        self.counts = np.bincount(codes)
+        self.starts = np.concatenate([[0], np.cumsum(self.counts)])
         self.mark = np.zeros(len(flat), bool)
         self.component = np.arange(len(ids))
         self.links: list[tuple[int, int]] = []
@@ -129,12 +138,23 @@ class Region:
             away.append(self.distances(pivots[-1], members))
             nearest = np.minimum(nearest, away[-1])
         away = np.array(away)
-        for distance in away:
-            cell = distance <= nearest + 2 * self.radius + 1e-9
-            if SMALLEST_CELL < np.count_nonzero(cell) < len(members):
+        cells = away <= nearest + 2 * self.radius + 1e-9
+        if len(members) > SMALLEST_CELL and np.count_nonzero(cells) <= MOST_OVERLAP * len(members) and not cells.all(axis=1).any():
+            for cell in cells:
                 self.join(members[cell])
-            else:
-                self.compare(members[cell], away[:, cell])
+        else:
+            self.compare(members, away)
+
+    def sharing(self, pivot: int) -> np.ndarray:
+        """Marks the documents that may link with the pivot: those holding one of
+        its rarest shingles, taken so many that a linked document cannot miss all."""
+        own = self.codes[pivot]
+        needed = -(-len(own) * self.percent // 100)
+        rarest = own[np.argsort(self.counts[own], kind="stable")[: len(own) - needed + 1]]
+        marked = np.zeros(len(self.ids), bool)
+        for code in rarest[self.counts[rarest] > 1]:
+            marked[self.holders[self.starts[code] : self.starts[code + 1]]] = True
+        return marked
 
     def compare(self, members: np.ndarray, away: np.ndarray) -> None:
         for at, pivot in enumerate(members[:-1]):
@@ -143,6 +163,7 @@ class Region:
             rest = members[at + 1 :]
             small, large = np.minimum(self.sizes[rest], self.sizes[pivot]), np.maximum(self.sizes[rest], self.sizes[pivot])
             possible = (self.component[rest] != self.component[pivot]) & (100 * small >= self.percent * large)
+            possible &= self.sharing(pivot)[rest]
             possible &= (np.abs(away[:, at + 1 :] - away[:, at : at + 1]) <= self.radius + 1e-9).all(axis=0)
             if possible.any():
                 self.distances(pivot, rest[possible])
@@ -152,10 +173,20 @@ class Region:
 
 
 def region_links(percent: int):
-    def run(region: pd.DataFrame) -> pd.DataFrame:
-        joined = Region(region["doc_id"].to_numpy(), [shingle_set(text) for text in region["text"]], percent)
-        joined.join(np.arange(len(region)))
-        return pd.DataFrame(joined.links, columns=["a", "b"], dtype="int64")
+    """Joins regions that arrive one after another, sorted by pivot and block."""
+
+    def rows(batches):
+        for batch in batches:
+            yield from zip(*(column.to_pylist() for column in batch.columns))
+
+    def run(batches):
+        for _, members in groupby(rows(batches), key=itemgetter(0, 1)):
+            texts = {doc_id: text for _, _, doc_id, text in members}
+            region = Region(np.array(list(texts)), [shingle_set(text) for text in texts.values()], percent)
+            region.join(np.arange(len(texts)))
+            if region.links:
+                ends = [pa.array(end, pa.int64()) for end in zip(*region.links)]
+                yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
 
     return run
 
@@ -195,8 +226,10 @@ def find_links(documents: DataFrame, candidates: DataFrame, percent: int, block_
         )
         found = (
             documents.select("doc_id", "text").join(hinted(stored(dealt, "dealt-members")), "doc_id")
-            .groupBy("pivot", "block")
-            .applyInPandas(region_links(percent), "a long, b long")
+            .select("pivot", "block", "doc_id", "text")
+            .repartition("pivot", "block")
+            .sortWithinPartitions("pivot", "block")
+            .mapInArrow(region_links(percent), "a long, b long")
         )
         links = stored(links.unionByName(found), "links")
         groups = connected_components(links)
