@@ -26,7 +26,9 @@ FEATURES = (1 << WORD_BITS) + STATISTICS * RANGES
 FACTORS = 8
 #: At most so many labelled documents are used for fitting, picked by a hash of their id.
 TRAINING_ROWS = 8_000
-EPOCHS, BATCH, RATE, DECAY = 6, 128, 0.02, 1e-4
+EPOCHS, BATCH, RATE, DECAY = 6, 128, 0.1, 1e-4
+#: Few rows are gone through more often, until at least so many steps are made.
+LEAST_STEPS = 200
 THRESHOLD = 0.3
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SYMBOLS = b"#*$%&|<>!"
@@ -82,7 +84,8 @@ class Machine:
         """Adaptive gradient descent on the log loss, in a fixed random order."""
         order = np.random.default_rng(seed)
         squares = [np.full_like(part, 1e-6) for part in (self.bias, self.weights, self.vectors)]
-        for _ in range(EPOCHS if rows else 0):
+        epochs = max(EPOCHS, -(-LEAST_STEPS * BATCH // len(rows))) if rows else 0
+        for _ in range(epochs):
             for some in np.array_split(order.permutation(len(rows)), -(-len(rows) // BATCH)):
                 chosen = [rows[at] for at in some]
                 score, flat, x, scaled, sums = self.forward(chosen)
@@ -94,7 +97,7 @@ class Machine:
                 vectors = np.stack([np.bincount(flat, column, FEATURES) for column in pull.T], axis=1) + DECAY * self.vectors
                 for part, gradient, square in zip((self.bias, self.weights, self.vectors), (error.sum(keepdims=True), weights, vectors), squares):
                     square += gradient**2
-                    part -= RATE * 5 * gradient / np.sqrt(square)
+                    part -= RATE * gradient / np.sqrt(square)
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Machine:
