@@ -25,6 +25,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ SIMILARITY_PERCENT = 75
 #: most 2 ** 22.  They only order shingles from rare to frequent; results do not
 #: depend on them.
 MOST_SKETCH_BITS = 22
+SKETCH_PART = 1 << 14
 #: Shingles that one task compares at once; larger regions are dealt over several tasks.
 BLOCK_SHINGLES = 2_000_000
 CELL_PIVOTS = 6
@@ -67,12 +69,21 @@ def shingle_counts(documents: DataFrame) -> np.ndarray:
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], ["bucket", "n"])
 
-    counted = documents.select("text").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(
-        F.expr("int(8 * log2(1 + sum(n)))").alias("level")
-    ).toPandas()
-    levels = np.zeros(1 << bits, np.uint8)
-    levels[counted["bucket"]] = np.minimum(counted["level"], 255)
-    return levels
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        levels = np.zeros(SKETCH_PART, np.uint8)
+        levels[part["bucket"] % SKETCH_PART] = np.minimum(part["level"], 255)
+        return pd.DataFrame({"part": [part["part"].iloc[0]], "levels": [levels.tobytes()]})
+
+    packed = (
+        documents.select("text").mapInArrow(run, "bucket int, n long")
+        .groupBy("bucket").agg(F.expr("int(8 * log2(1 + sum(n)))").alias("level"))
+        .withColumn("part", F.expr(f"bucket div {SKETCH_PART}"))
+        .groupBy("part").applyInPandas(pack, "part long, levels binary")
+    )
+    levels = np.zeros(max(1 << bits, SKETCH_PART), np.uint8)
+    for part, found in packed.collect():
+        levels[part * SKETCH_PART : (part + 1) * SKETCH_PART] = np.frombuffer(found, np.uint8)
+    return levels[: 1 << bits]
 
 
 def rarest_shingles(documents: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:

@@ -26,9 +26,10 @@ FEATURES = (1 << WORD_BITS) + STATISTICS * RANGES
 FACTORS = 8
 #: At most so many labelled documents are used for fitting, picked by a hash of their id.
 TRAINING_ROWS = 8_000
-EPOCHS, BATCH, RATE, DECAY = 6, 128, 0.1, 1e-4
+EPOCHS, BATCH, RATE, DECAY = 6, 128, 0.05, 1e-4
 #: Few rows are gone through more often, until at least so many steps are made.
 LEAST_STEPS = 200
+WORD_SHARE = 0.3
 THRESHOLD = 0.3
 UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SYMBOLS = b"#*$%&|<>!"
@@ -56,9 +57,9 @@ def features(text: str | None, n_chars: int | None) -> np.ndarray:
 
 
 def values(rows: list[np.ndarray]) -> np.ndarray:
-    """Words share one unit of weight per text; statistics weigh one each."""
+    """Words share ``WORD_SHARE`` per text, so that rare words do not stand in for structure; statistics weigh one each."""
     return np.concatenate([
-        np.concatenate([np.full(len(row) - STATISTICS, 1 / max(len(row) - STATISTICS, 1) ** 0.5), np.ones(STATISTICS)]) for row in rows
+        np.concatenate([np.full(len(row) - STATISTICS, WORD_SHARE / max(len(row) - STATISTICS, 1) ** 0.5), np.ones(STATISTICS)]) for row in rows
     ])
 
 
