@@ -36,10 +36,9 @@ from creditflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-#: Shingle counts are kept by hash range, about four ranges a document and at
-#: most 2 ** 22.  They only order shingles from rare to frequent; results do not
-#: depend on them.
-MOST_SKETCH_BITS = 22
+#: Shingle counts are kept for 2 ** 20 hash ranges.  They only order shingles
+#: from rare to frequent; results do not depend on them.
+SKETCH_BITS = 20
 SKETCH_PART = 1 << 14
 #: Shingles that one task compares at once; larger regions are dealt over several tasks.
 BLOCK_SHINGLES = 2_000_000
@@ -59,13 +58,12 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 def shingle_counts(documents: DataFrame) -> np.ndarray:
     """How many shingles fall into each hash range, on a logarithmic scale."""
-    bits = min(MOST_SKETCH_BITS, max(10, (4 * documents.count()).bit_length()))
 
     def run(batches):
-        counts = np.zeros(1 << bits, np.int64)
+        counts = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                np.add.at(counts, (shingle_set(text) >> np.uint64(64 - bits)).astype(np.int64), 1)
+                np.add.at(counts, (shingle_set(text) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
         found = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], ["bucket", "n"])
 
@@ -80,10 +78,10 @@ def shingle_counts(documents: DataFrame) -> np.ndarray:
         .withColumn("part", F.expr(f"bucket div {SKETCH_PART}"))
         .groupBy("part").applyInPandas(pack, "part long, levels binary")
     )
-    levels = np.zeros(max(1 << bits, SKETCH_PART), np.uint8)
+    levels = np.zeros(1 << SKETCH_BITS, np.uint8)
     for part, found in packed.collect():
         levels[part * SKETCH_PART : (part + 1) * SKETCH_PART] = np.frombuffer(found, np.uint8)
-    return levels[: 1 << bits]
+    return levels
 
 
 def rarest_shingles(documents: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
@@ -94,13 +92,12 @@ def rarest_shingles(documents: DataFrame, levels: np.ndarray, percent: int) -> D
 
     def run(batches):
         order = shared.value
-        shift = np.uint64(65 - len(order).bit_length())
         for batch in batches:
             sizes, highs, lows, rarest = [], [], [], []
             for text in batch.column(1).to_pylist():
                 found = shingle_set(text)
                 high, low = hash128(found.tobytes()) if len(found) else (None, None)
-                by_count = np.argsort(order[(found >> shift).astype(np.int64)], kind="stable")
+                by_count = np.argsort(order[(found >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], kind="stable")
                 needed = -(-len(found) * percent // 100)
                 sizes.append(len(found))
                 highs.append(high)

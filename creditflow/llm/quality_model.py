@@ -50,7 +50,7 @@ def features(text: str | None, n_chars: int | None) -> np.ndarray:
         raw.count(b"\n") / n,
     )
     sizes = (len(words), len(raw) // n, -1 if n_chars is None else max(n_chars, 0))
-    ranges = [min(int(share * 12 + (share > 0)), RANGES - 1) for share in shares]
+    ranges = [min(int(share * 6 + (share > 0)), RANGES - 1) for share in shares]
     ranges += [RANGES - 1 if size < 0 else min(int(log2(size + 1)), RANGES - 2) for size in sizes]
     hashed = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct)) >> np.uint64(64 - WORD_BITS)
     return np.concatenate([np.unique(hashed.astype(np.int64)), (1 << WORD_BITS) + np.arange(STATISTICS) * RANGES + ranges])
