@@ -41,13 +41,11 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
 
 def truncated_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """Scoring-time ratio: both sides truncated toward zero, then divided;
-    0.0 when either truncated side is 0."""
-    a = _col(numerator).try_cast("long")
-    b = _col(denominator).try_cast("long")
-    return (
-        F.when((a == 0) | (b == 0), F.lit(0.0))
-        .otherwise(F.try_divide(a.cast("double"), b.cast("double")))
-    )
+    0.0 when either truncated side is 0, null when either is not finite."""
+    a, b = (finite_or_null(_col(c).cast("double")) for c in (numerator, denominator))
+    # Subtracting the fraction truncates amounts of any size.
+    a, b = a - a % F.lit(1.0), b - b % F.lit(1.0)
+    return F.when((a == 0) | (b == 0), F.lit(0.0)).otherwise(F.try_divide(a, b))
 
 
 def flag(condition: Column) -> Column:

@@ -13,7 +13,7 @@ from creditflow.plans.scoring import score_requests as score_parsed
 from creditflow.sources.files import scan_csv, write_csv
 from creditflow.sources.tables import read_table
 from creditflow.sources.workspace import run_folder
-from creditflow.streaming.scoring import start_scoring
+from creditflow.streaming.scoring import scored_requests, start_scoring
 
 
 def export_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +57,4 @@ def score_stream(spark: SparkSession, data_dir: str, params: md.TreeParams | Non
     source = f"{data_dir.rstrip('/')}/scoring_requests*.parquet"
     query = start_scoring(spark, source, dictionary, path, f"{folder}/scored", f"{folder}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{folder}/scored")
+    return scored_requests(spark, f"{folder}/scored")

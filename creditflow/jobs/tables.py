@@ -12,7 +12,9 @@ from creditflow.operators.aggregates import aggregate_by_spec as spec_agg
 from creditflow.operators.aggregates import group_total as total_per_key
 from creditflow.plans import features as fp
 from creditflow.schemas import CREDIT_TABLES, DAYS_EMPLOYED_SENTINEL
+from creditflow.sources.sinks import write_table
 from creditflow.sources.tables import load_report, read_table, read_tables
+from creditflow.sources.workspace import run_folder
 
 
 def load_credit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +131,11 @@ SENTINEL_TO_NULL_SQL = "SELECT SK_ID_CURR, CASE WHEN DAYS_EMPLOYED = 365243 THEN
 
 
 def downcast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Narrowest type of each numeric bureau column and the bytes saved."""
-    return cleaning.downcast_plan(read_table(spark, data_dir, "bureau"))
+    """Write the bureau table with each numeric column in its narrowest type
+    and report the types and the bytes saved."""
+    narrowed, report = cleaning.downcast_numeric(read_table(spark, data_dir, "bureau"))
+    write_table(narrowed, f"{run_folder(spark, 'downcast')}/bureau")
+    return report
 
 
 def _downcast_numeric_sql() -> str:
@@ -173,9 +178,12 @@ DOWNCAST_NUMERIC_SQL = _downcast_numeric_sql()
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Non-null count of each bureau column and whether it reaches 1,000."""
-    bureau = read_table(spark, data_dir, "bureau")
-    return profiling.non_null_counts(bureau).withColumn("kept", F.col("non_null_count") >= F.lit(1000))
+    """Write the bureau table without the columns that have fewer than 1,000
+    non-null values, and report each column's count and whether it stayed."""
+    dense, report = profiling.drop_sparse_columns(read_table(spark, data_dir, "bureau"), 1000)
+    if dense.columns:
+        write_table(dense, f"{run_folder(spark, 'dense')}/bureau")
+    return report
 
 
 def _drop_sparse_columns_sql() -> str:

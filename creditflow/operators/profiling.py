@@ -45,14 +45,9 @@ def top_value(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def sort_by_metric(df: DataFrame, metric: str, tie_breaker: str) -> DataFrame:
-    """Descending by ``metric`` (nulls last), ties by ``tie_breaker``."""
-    return df.orderBy(F.desc_nulls_last(metric), F.asc(tie_breaker))
-
-
 def missing_profile(df: DataFrame) -> DataFrame:
-    """Per column: ``Total_Null`` (null or NaN), ``Missing_Percent`` (0-100)
-    and ``rank`` by ``Total_Null`` descending, ties by name."""
+    """Per column: ``Total_Null`` (null or NaN), ``Missing_Percent`` (0-100,
+    null for an empty table) and ``rank`` by ``Total_Null`` descending, ties by name."""
     cols = df.columns
     stats = df.agg(
         F.count(F.lit(1)).alias("_rows"),
@@ -66,7 +61,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
     ).select(
         "p.column_name",
         F.col("p.Total_Null").cast("long").alias("Total_Null"),
-        (F.lit(100.0) * F.col("p.Total_Null") / F.col("_rows")).alias("Missing_Percent"),
+        F.try_divide(F.lit(100.0) * F.col("p.Total_Null"), F.col("_rows").cast("double")).alias("Missing_Percent"),
     )
     # The profile has one row per column, so a global ranking window is tiny.
     w = Window.orderBy(F.desc("Total_Null"), F.asc("column_name"))

@@ -58,7 +58,17 @@ def parse_payloads(requests: DataFrame, keep: tuple[str, ...] = ("request_id", "
     reason), so the plan costs a handful of calls to build and each
     generated method stays small."""
     ids = [sql_identifier(k) for k in keep]
-    parsed = requests.selectExpr(*ids, "try_parse_json(payload) AS _v")
+    # The parser ignores text after the first value.  Inside an array and
+    # inside an object, any such text is an error in at least one of them.
+    parsed = requests.selectExpr(
+        *ids,
+        "try_parse_json(concat('[', payload, ']')) AS _a",
+        "try_parse_json(concat('{\"p\":', payload, '}')) IS NOT NULL AS _whole",
+    ).selectExpr(
+        *ids,
+        "CASE WHEN _whole AND try_variant_get(_a, '$[1]', 'variant') IS NULL"
+        " THEN try_variant_get(_a, '$[0]', 'variant') END AS _v",
+    )
     raw = [*ids, "coalesce(startswith(schema_of_variant(_v), 'OBJECT'), false) AS _object"]
     for i, f in enumerate(FIELDS):
         path = sql_literal(f"$.{f}")
@@ -73,7 +83,8 @@ def parse_payloads(requests: DataFrame, keep: tuple[str, ...] = ("request_id", "
     for i, f in enumerate(FIELDS):
         if f in NUMERIC_FIELDS:
             typed_cols.append(
-                f"CASE WHEN _t{i} IN ({number_types}) OR startswith(_t{i}, 'DECIMAL') THEN _d{i} "
+                f"CASE WHEN _t{i} IN ({number_types}) OR startswith(_t{i}, 'DECIMAL') "
+                f"THEN CASE WHEN abs(_d{i}) < CAST('Infinity' AS DOUBLE) THEN _d{i} END "
                 f"WHEN _t{i} = 'STRING' THEN {_number_sql(f'_s{i}')} END AS {sql_identifier(f)}"
             )
         else:

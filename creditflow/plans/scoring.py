@@ -81,12 +81,14 @@ def score(model: PipelineModel, features: DataFrame, keep: list[str]) -> DataFra
     return probability_and_prediction(model.transform(features), keep)
 
 
-def score_requests(parsed: DataFrame, dictionary: DataFrame, model: PipelineModel) -> DataFrame:
+def score_requests(
+    parsed: DataFrame, dictionary: DataFrame, model: PipelineModel, keep: tuple[str, ...] = ("request_id", "received_at")
+) -> DataFrame:
     """Every parsed request with its outcome: accepted ones get a default
     probability and prediction, rejected ones keep their reason and null
     scores.  One row-wise pass (no filter-and-union), so the same plan
     serves a stream; the only exchange is the dictionary broadcast."""
-    keep = ["request_id", "received_at", "reject_reason"]
+    keep = [*keep, "reject_reason"]
     features = request_features(parsed, dictionary, keep=tuple(keep))
     out = score(model, features, keep)
     ok = F.col("reject_reason").isNull()

@@ -82,16 +82,28 @@ def scan_json_records(spark: SparkSession, path: str, schema: StructType) -> Dat
 def scan_json_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Files that each hold one JSON object mapping column name to an object
     from row position to value (the column-keyed layout).  Each file is read
-    as one row of maps, then exploded back into rows by position."""
+    as one row of maps; every map is gone through once, and its values meet
+    again by file and position, in time proportional to the values."""
     map_schema = StructType(
         [StructField(f.name, MapType(StringType(), f.dataType), True) for f in schema.fields]
     )
     docs = spark.read.option("multiLine", True).option("mode", "FAILFAST").schema(map_schema).json(path)
-    key = schema.fields[0].name
-    positions = docs.select("*", F.explode(F.map_keys(F.col(f"`{key}`"))).alias("_position"))
-    return positions.select(
-        *[F.col(f"`{f.name}`")[F.col("_position")].alias(f.name) for f in schema.fields]
-    )
+
+    def cells(field: StructField):
+        """A column's values, each as a row in which the other columns are null."""
+        return F.transform(
+            F.coalesce(F.map_entries(F.col(f"`{field.name}`")), F.array()),
+            lambda e: F.struct(
+                e["key"].alias("position"),
+                *[(e["value"] if f is field else F.lit(None).cast(f.dataType)).alias(f"v{i}") for i, f in enumerate(schema.fields)],
+            ),
+        )
+
+    # Numbering the files comes before exploding them, so that a file's rows share its number.
+    numbered = docs.select(F.monotonically_increasing_id().alias("file"), F.concat(*[cells(f) for f in schema.fields]).alias("cells"))
+    rows = numbered.select("file", F.explode("cells").alias("cell")).select("file", "cell.*")
+    merged = rows.groupBy("file", "position").agg(*[F.max(f"v{i}").alias(f"v{i}") for i in range(len(schema.fields))])
+    return merged.select(*[F.col(f"v{i}").alias(f.name) for i, f in enumerate(schema.fields)])
 
 
 def scan_json(spark: SparkSession, path: str, schema: StructType, form: str = "records") -> DataFrame:

@@ -1,16 +1,14 @@
 """Score scoring requests continuously as files arrive.
 
 The stream reads request files (Parquet with the raw request schema) from a
-folder, drops redeliveries of a request within a watermark on arrival time,
-types and validates each payload, scores the accepted ones with a saved
-no-bureau model and appends every request with its outcome to a Parquet
-sink.  The query is checkpointed, so a restarted or failed run resumes
-where it stopped and writes each request exactly once.
-
-Everything after de-duplication is row-wise: the dictionary lookup is a
-broadcast join against a static table, and the model is applied as
-column expressions, so the stream keeps no state besides the
-de-duplication keys.
+folder, types and validates each payload, scores the accepted ones with a
+saved no-bureau model and appends every delivery with its outcome to a
+Parquet sink.  The query is checkpointed, so a restarted or failed run
+resumes where it stopped and writes each delivery exactly once.
+
+The stream is row-wise and keeps no state, so a delivery is scored however
+late it comes.  A request delivered again has several rows in the sink;
+``scored_requests`` reads one row per request.
 """
 
 from __future__ import annotations
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditflow.plans import requests as rq
+from creditflow.plans.requests import earliest_deliveries
 from creditflow.plans.scoring import score_requests
 from creditflow.schemas import SCORING_REQUESTS
 
@@ -31,11 +30,18 @@ def read_request_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(source)
 
 
-def scored_stream(requests: DataFrame, dictionary: DataFrame, model: PipelineModel, redelivery_window: str = "3 days") -> DataFrame:
-    """Streaming plan: de-duplicate within the watermark, parse and score."""
-    unique = requests.withWatermark("received_at", redelivery_window).dropDuplicatesWithinWatermark(["request_id"])
-    parsed = rq.parse_payloads(unique, keep=("request_id", "received_at"))
-    return score_requests(parsed, dictionary, model)
+def scored_stream(requests: DataFrame, dictionary: DataFrame, model: PipelineModel) -> DataFrame:
+    """Streaming plan: parse and score each delivery on its own."""
+    parsed = rq.parse_payloads(requests, keep=("request_id", "received_at", "channel"))
+    return score_requests(parsed, dictionary, model, keep=("request_id", "received_at", "channel"))
+
+
+def scored_requests(spark: SparkSession, sink: str) -> DataFrame:
+    """What the stream has scored so far: one row per request, from its
+    earliest delivery, in whatever order deliveries arrived."""
+    deliveries = spark.read.parquet(sink)
+    outcome = [c for c in deliveries.columns if c not in ("request_id", "channel")]
+    return earliest_deliveries(deliveries, outcome)
 
 
 def start_scoring(

@@ -6,6 +6,7 @@ import math
 import os
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from creditflow.operators.stages import MeanFiller, MeanFillerModel, OrdinalEncoder, Standardizer
 from creditflow.plans import modeling as md
@@ -51,7 +52,7 @@ def test_stream_scores_like_batch(spark, data_root, scratch):
     from creditflow.plans import requests as rq
     from creditflow.plans.scoring import score_requests
     from creditflow.sources.tables import read_table
-    from creditflow.streaming.scoring import start_scoring
+    from creditflow.streaming.scoring import scored_requests, start_scoring
 
     sf = os.path.join(data_root, "sf0.001")
     tables = stored_training_tables(spark, sf, label_fill=False, folder=os.path.join(scratch, "tables"))
@@ -62,14 +63,17 @@ def test_stream_scores_like_batch(spark, data_root, scratch):
 
     requests = read_table(spark, sf, "scoring_requests")
     source = os.path.join(scratch, "incoming")
-    requests.write.parquet(source)
     batch = score_requests(rq.parse_requests(requests), tables["dictionary"], PipelineModel.load(path))
-    query = start_scoring(spark, source, tables["dictionary"], path, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
-    query.awaitTermination()
-    streamed = spark.read.parquet(os.path.join(scratch, "out"))
+    # The later half arrives first, the older half on the next run.
+    middle = requests.selectExpr("percentile_approx(received_at, 0.5)").first()[0]
+    for part in (requests.where(F.col("received_at") > middle), requests.where(F.col("received_at") <= middle)):
+        part.write.mode("append").parquet(source)
+        query = start_scoring(spark, source, tables["dictionary"], path, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+        query.awaitTermination()
+    streamed = scored_requests(spark, os.path.join(scratch, "out"))
 
     def outcomes(df):
-        return sorted((r.request_id, r.reject_reason, r.prediction, None if r.probability is None else round(r.probability, 12))
+        return sorted((r.request_id, r.received_at, str(r.reject_reason), r.prediction, None if r.probability is None else round(r.probability, 12))
                       for r in df.collect())
 
     assert outcomes(streamed) == outcomes(batch)

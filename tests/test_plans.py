@@ -99,11 +99,16 @@ def test_parse_requests_reasons(spark):
         ("g", _valid_payload(NAME_PORTFOLIO="POS ", extra="long free text")),
         ("a", _valid_payload(AMT_INCOME_TOTAL="redelivered")),
         ("h", "[1, 2]"),
+        ("i", _valid_payload() + " x"),
+        ("j", _valid_payload() + "] x"),
+        ("k", _valid_payload() + ", {}"),
+        ("l", _valid_payload().replace("1.0", "1e400", 1)),
     ]
     out = {r.request_id: r for r in rq.parse_requests(_request(spark, payloads)).collect()}
     assert {k: v.reject_reason for k, v in out.items()} == {
         "a": None, "b": "invalid_json", "c": "missing_field", "d": "bad_number", "e": "bad_text",
-        "f": "missing_field", "g": None, "h": "invalid_json",
+        "f": "missing_field", "g": None, "h": "invalid_json", "i": "invalid_json", "j": "invalid_json",
+        "k": "invalid_json", "l": "bad_number",
     }
     assert out["a"].AMT_INCOME_TOTAL == 1234.5
     assert out["g"].NAME_PORTFOLIO == "POS "
@@ -125,29 +130,29 @@ def test_request_features_worked_example(spark):
 
     # A made-up applicant in request form.
     fields = {
-        "with_previous": 1, "CNT_CHILDREN": 0, "AMT_INCOME_TOTAL": 171000, "DAYS_BIRTH": -11961,
-        "DAYS_EMPLOYED": -4786, "EXT_SOURCE2": 0.514163, "EXT_SOURCE3": 0.661024, "DEF_60_CNT_SOCIAL_CIRCLE": 0,
-        "AMT_REQ_CREDIT_BUREAU_DAY": 0, "AMT_REQ_CREDIT_BUREAU_YEAR": 0,
-        "ORGANIZATION_TYPE_TEXT": "Business Entity Type 1", "NAME_INCOME_TYPE": "Commercial associate",
-        "OCCUPATION_TYPE": "Laborers", "NAME_CONTRACT_TYPE": "Consumer loans", "NAME_PORTFOLIO": "POS",
-        "NAME_CONTRACT_STATUS": "Approved", "CURR_AMT_ANNUITY": 10000, "CURR_AMT_CREDIT": 183623,
-        "AMT_CREDIT": 247406, "AMT_ANNUITY_min": 19065, "AMT_ANNUITY_max": 19065, "AMT_ANNUITY_mean": 19065,
-        "APPLICATION_CREDIT_DIFF_min": -13122, "APPLICATION_CREDIT_DIFF_max": -13122,
-        "APPLICATION_CREDIT_DIFF_mean": -13122, "PREV_REFUSED_COUNT": 0, "PREV_APPROVED_COUNT": 2,
-        "AMT_PAYMENT": 194556, "LATE_PAY": 0, "AMT_MISS": 0,
+        "with_previous": 1, "CNT_CHILDREN": 3, "AMT_INCOME_TOTAL": 90000.5, "DAYS_BIRTH": -15000,
+        "DAYS_EMPLOYED": -700, "EXT_SOURCE2": 0.25, "EXT_SOURCE3": 0.75, "DEF_60_CNT_SOCIAL_CIRCLE": 2,
+        "AMT_REQ_CREDIT_BUREAU_DAY": 1, "AMT_REQ_CREDIT_BUREAU_YEAR": 4,
+        "ORGANIZATION_TYPE_TEXT": "School", "NAME_INCOME_TYPE": "State servant",
+        "OCCUPATION_TYPE": "Managers", "NAME_CONTRACT_TYPE": "Cash loans", "NAME_PORTFOLIO": "Cards",
+        "NAME_CONTRACT_STATUS": "Refused", "CURR_AMT_ANNUITY": 2500.9, "CURR_AMT_CREDIT": 50000.4,
+        "AMT_CREDIT": 60000, "AMT_ANNUITY_min": 1000, "AMT_ANNUITY_max": 4000, "AMT_ANNUITY_mean": 2000.7,
+        "APPLICATION_CREDIT_DIFF_min": -500, "APPLICATION_CREDIT_DIFF_max": 800,
+        "APPLICATION_CREDIT_DIFF_mean": 100, "PREV_REFUSED_COUNT": 5, "PREV_APPROVED_COUNT": 1,
+        "AMT_PAYMENT": 33000, "LATE_PAY": 6, "AMT_MISS": 7,
     }
     parsed = rq.parse_requests(_request(spark, [("x", json.dumps(fields))]))
     schema = StructType([StructField("ORGANIZATION_TYPE_TEXT", StringType()), StructField("ORGANIZATION_TYPE", LongType(), False)])
-    dictionary = literal_table(spark, [("Business Entity Type 1", 4)], schema)
+    dictionary = literal_table(spark, [("School", 9)], schema)
     row = request_features(parsed, dictionary).collect()[0]
-    assert math.isclose(row.ANNUITY_OVER_CREDIT_RATIO, 10000 / 183623)
-    assert math.isclose(row.CREDIT_TO_ANNUITY_RATIO_mean, 247406 / 19065)
-    assert math.isclose(row.CREDIT_TO_ANNUITY_RATIO_max, 247406 / 19065)
-    assert row.ORGANIZATION_TYPE == 4.0
+    assert row.ANNUITY_OVER_CREDIT_RATIO == 0.05
+    assert row.CREDIT_TO_ANNUITY_RATIO_mean == 30
+    assert row.CREDIT_TO_ANNUITY_RATIO_max == 15
+    assert row.ORGANIZATION_TYPE == 9.0
     indicators = [c for c in fp.NO_BUREAU_FEATURES if c.startswith(("NAME_", "OCCUPATION_"))]
     assert sorted(c for c in indicators if row[c] == 1.0) == [
-        "NAME_CONTRACT_STATUS_Approved_mean", "NAME_CONTRACT_TYPE_Consumer_loans_mean",
-        "NAME_INCOME_TYPE_Commercial_associate", "NAME_PORTFOLIO_POS_mean", "OCCUPATION_TYPE_Laborers",
+        "NAME_CONTRACT_STATUS_Refused_mean", "NAME_CONTRACT_TYPE_Cash_loans_mean",
+        "NAME_INCOME_TYPE_State_servant", "NAME_PORTFOLIO_Cards_mean", "OCCUPATION_TYPE_Managers",
     ]
 
 
