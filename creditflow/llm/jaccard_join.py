@@ -21,11 +21,12 @@ distance to any pivot.
 
 from __future__ import annotations
 
+import math
+import zlib
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,9 @@ from creditflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-#: Shingle counts are kept for 2 ** 20 hash ranges.  They only order shingles
+#: Shingle counts are kept for 2 ** 21 hash ranges.  They only order shingles
 #: from rare to frequent; results do not depend on them.
-SKETCH_BITS = 20
+SKETCH_BITS = 21
 SKETCH_PART = 1 << 14
 #: Shingles that one task compares at once; larger regions are dealt over several tasks.
 BLOCK_SHINGLES = 2_000_000
@@ -56,31 +57,43 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(window_hashes(hashes, min(SHINGLE_WORDS, len(words)) or 1))
 
 
+def count_levels(counts: np.ndarray) -> np.ndarray:
+    """Counts on a logarithmic scale, four steps to a doubling."""
+    return np.minimum(np.ceil(4 * np.log2(1 + counts)), 255).astype(np.uint8)
+
+
 def shingle_counts(documents: DataFrame) -> np.ndarray:
-    """How many shingles fall into each hash range, on a logarithmic scale."""
+    """How many shingles fall into each hash range, on a logarithmic scale.
 
-    def run(batches):
+    Each task sends its counts as packed levels, part by part; the parts are
+    added up as they arrive."""
+    names, schema = ["part", "levels"], "part int, levels binary"
+
+    def packed(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        levels = [zlib.compress(count_levels(counts).tobytes(), 1) for counts in parts.values()]
+        return pa.RecordBatch.from_arrays([pa.array(list(parts), pa.int32()), pa.array(levels, pa.binary())], names)
+
+    def count(batches):
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 np.add.at(counts, (shingle_set(text) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), 1)
-        found = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], ["bucket", "n"])
-
-    def pack(part: pd.DataFrame) -> pd.DataFrame:
-        levels = np.zeros(SKETCH_PART, np.uint8)
-        levels[part["bucket"] % SKETCH_PART] = np.minimum(part["level"], 255)
-        return pd.DataFrame({"part": [part["part"].iloc[0]], "levels": [levels.tobytes()]})
-
-    packed = (
-        documents.select("text").mapInArrow(run, "bucket int, n long")
-        .groupBy("bucket").agg(F.expr("int(8 * log2(1 + sum(n)))").alias("level"))
-        .withColumn("part", F.expr(f"bucket div {SKETCH_PART}"))
-        .groupBy("part").applyInPandas(pack, "part long, levels binary")
-    )
+        if counts.any():
+            yield packed(dict(enumerate(counts.reshape(-1, SKETCH_PART))))
+
+    def add(batches):
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, levels in zip(*(column.to_pylist() for column in batch.columns)):
+                counts = np.exp2(np.frombuffer(zlib.decompress(levels), np.uint8) / 4) - 1
+                totals[part] = totals[part] + counts if part in totals else counts
+        if totals:
+            yield packed(totals)
+
+    summed = documents.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema)
     levels = np.zeros(1 << SKETCH_BITS, np.uint8)
-    for part, found in packed.collect():
-        levels[part * SKETCH_PART : (part + 1) * SKETCH_PART] = np.frombuffer(found, np.uint8)
+    for part, found in summed.collect():
+        levels[part * SKETCH_PART : (part + 1) * SKETCH_PART] = np.frombuffer(zlib.decompress(found), np.uint8)
     return levels
 
 
@@ -111,6 +124,31 @@ def rarest_shingles(documents: DataFrame, levels: np.ndarray, percent: int) -> D
     )
 
 
+def possible_partners(described: DataFrame, percent: int) -> DataFrame:
+    """``shingle, doc_id, n_shingles``: the rarest shingles that a document
+    shares with another one of a like size.
+
+    Set sizes fall into steps so wide that linked documents are at most one
+    step apart.  A shingle keeps one bit per step found.  If it has as many
+    holders as steps, each step has one holder, which needs a neighbour."""
+    width = max(math.log(100 / percent), 0.25) + 1e-9
+    rare = described.select(
+        "doc_id", "n_shingles", F.explode("rarest").alias("shingle"), F.expr(f"int(least(62, ln(n_shingles) / {width}))").alias("step")
+    )
+    shared = (
+        rare.groupBy("shingle")
+        .agg(F.count(F.lit(1)).alias("holders"), F.expr("bit_or(shiftleft(1L, step))").alias("steps"))
+        .where("holders > 1 and (holders > bit_count(steps) or steps & shiftleft(steps, 1) <> 0)")
+    )
+    near = "steps & (shiftleft(2L, step) | shiftright(shiftleft(1L, step), 1)) <> 0"
+    return (
+        rare.join(shared, "shingle")
+        .where(f"holders > bit_count(steps) or {near}")
+        .select("shingle", "doc_id", "n_shingles")
+        .distinct()
+    )
+
+
 class Region:
     """Documents of one region, joined by distance around pivots."""
 
@@ -267,15 +305,9 @@ def group_near_copies(
     copies = stored(
         described.join(classes, ["high", "low"]).where("doc_id > first_id").select("doc_id").distinct(), "exact-copies"
     )
-    rare = described.join(hinted(copies), "doc_id", "left_anti").select("doc_id", F.explode("rarest").alias("shingle"))
-    shared = (
-        rare.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last")
-        .select("shingle")
-    )
-    sizes = described.select("doc_id", "n_shingles")
-    candidates = rare.join(shared, "shingle").distinct().join(sizes, "doc_id").distinct()
-    groups = find_links(documents, stored(candidates, "shared-shingles"), percent, block_shingles)
+    distinct = described.join(hinted(copies), "doc_id", "left_anti")
+    candidates = stored(possible_partners(distinct, percent), "shared-shingles")
+    groups = find_links(documents, candidates, percent, block_shingles)
     return (
         described.select("doc_id", "n_shingles", "high", "low")
         .join(classes, ["high", "low"], "left")
