@@ -1,58 +1,46 @@
 """Categorical encoding: indicators, first-appearance codes and dictionaries.
 
-Vocabularies are bounded metadata: they become column names or model state,
-so they are brought to the driver with a hard cap instead of being joined.
-The code dictionary, whose size is not bounded, is built and applied as a
-distributed table.
+Vocabularies become column names or model state, so they are brought to the
+driver.  The code dictionary is built and applied as a distributed table.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from creditflow.functions.expressions import flag, is_null_token, sanitize_name
 from creditflow.operators.columns import q
-
-# Most distinct values a one-hot vocabulary may have; each becomes a column.
-MAX_VOCABULARY = 10_000
+from creditflow.sources.workspace import run_folder
 
 
 def indicator_name(column: str, value: str, naming: Callable[[str], str] = sanitize_name) -> str:
     return f"{column}_{naming(value)}"
 
 
-def vocabulary(df: DataFrame, column: str, max_values: int = MAX_VOCABULARY) -> list[str]:
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array of texts, one expression however many there are."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
+def vocabulary(df: DataFrame, column: str) -> list[str]:
     """Distinct non-null values of a column in binary (code point) order."""
-    rows = (
-        df.where(q(column).isNotNull())
-        .select(q(column).alias("v"))
-        .distinct()
-        .limit(max_values + 1)
-        .collect()
-    )
-    if len(rows) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values")
-    return sorted(r["v"] for r in rows)
+    return vocabularies(df, [column])[column]
 
 
-def vocabularies(df: DataFrame, columns: Sequence[str], max_values: int = MAX_VOCABULARY) -> dict[str, list[str]]:
+def vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Vocabularies of several columns in one distributed pass."""
     pairs = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("c"), q(c).cast("string").alias("v")) for c in columns])).alias("p")
     ).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
-    rows = pairs.limit(max_values * len(columns) + 1).collect()
     out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
+    for r in pairs.collect():
         out[r["c"]].append(r["v"])
-    for c, vals in out.items():
-        if len(vals) > max_values:
-            raise ValueError(f"{c} has more than {max_values} distinct values")
-        vals.sort()
-    return out
+    return {c: sorted(values) for c, values in out.items()}
 
 
 def exact_indicators(
@@ -117,13 +105,19 @@ def one_hot_long(df: DataFrame, key: str, columns: Sequence[str], nan_as_categor
     ``nan`` and the null indicator share the name ``<col>_nan``; both rows
     are kept."""
     vocab = vocabularies(df, columns)
-    pairs = []
+
+    def indicators(c: str) -> Column:
+        def indicator(v: Column) -> Column:
+            return F.struct(F.concat(F.lit(f"{c}_"), v).alias("indicator"), flag(q(c) == v).alias("value"))
+
+        return F.transform(text_array(vocab[c]), indicator)
+
+    parts = []
     for c in columns:
-        for v in vocab[c]:
-            pairs.append(F.struct(F.lit(f"{c}_{v}").alias("indicator"), flag(q(c) == F.lit(v)).alias("value")))
+        parts.append(indicators(c))
         if nan_as_category:
-            pairs.append(F.struct(F.lit(f"{c}_nan").alias("indicator"), flag(q(c).isNull()).alias("value")))
-    return df.select(q(key), F.explode(F.array(*pairs)).alias("_p")).select(q(key), "_p.indicator", "_p.value")
+            parts.append(F.array(F.struct(F.lit(f"{c}_nan").alias("indicator"), flag(q(c).isNull()).alias("value"))))
+    return df.select(q(key), F.inline(F.concat(*parts)))
 
 
 def null_like(c: Column | str, tokens: Iterable[str] = MISSING_TEXT) -> Column:
@@ -133,15 +127,10 @@ def null_like(c: Column | str, tokens: Iterable[str] = MISSING_TEXT) -> Column:
     return c.isNull() | is_null_token(c, tokens)
 
 
-# Most dictionary entries ranked on the driver; a larger dictionary is
-# ranked by a distributed sort instead.
-MAX_LOCAL_DICTIONARY = 10_000
-
-
 def literal_table(spark, rows: list[tuple], schema: StructType) -> DataFrame:
     """A small table built from literals inside the JVM plan (no Python
     workers, no recomputation)."""
-    if not rows or len(rows) > MAX_LOCAL_DICTIONARY:
+    if not rows:
         return spark.createDataFrame(rows, schema)
     structs = [
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows
@@ -150,45 +139,36 @@ def literal_table(spark, rows: list[tuple], schema: StructType) -> DataFrame:
 
 
 def code_dictionary(
-    df: DataFrame, column: str, order_by: str, text_name: str | None = None, code_name: str | None = None,
-    max_local: int = MAX_LOCAL_DICTIONARY,
+    df: DataFrame, column: str, order_by: str, text_name: str | None = None, code_name: str | None = None
 ) -> DataFrame:
     """Dictionary of the distinct texts of ``column`` numbered 0, 1, 2... in
     order of first appearance by ``order_by``, plus (null, -1) when the
     column holds a null.
 
-    First appearances come from one grouped ``min`` (combined map-side).  A
-    dictionary of up to ``max_local`` entries is ranked on the driver and
-    returned as a literal table, so later joins broadcast it without
-    recomputing it.  A larger one is ranked by a distributed global sort
-    and ``zipWithIndex`` and checkpointed, so no single task holds it."""
+    First appearances come from one grouped ``min`` (combined map-side) and
+    are sorted over all partitions.  The sorted table is written to the run
+    folder; a text's code is its place within its partition plus the size of
+    the partitions before."""
     text_name = text_name or f"{column}_TEXT"
     code_name = code_name or column
     spark = df.sparkSession
-    schema = StructType([StructField(text_name, StringType(), True), StructField(code_name, LongType(), False)])
-    firsts = df.groupBy(q(column).alias("text")).agg(F.min(q(order_by)).alias("first"))
-    rows = firsts.limit(max_local + 2).collect()
-    has_null = any(r["text"] is None for r in rows)
-    texts = [r for r in rows if r["text"] is not None]
-    if len(texts) <= max_local:
-        ranked = sorted(texts, key=lambda r: (r["first"], r["text"]))
-        entries = [(r["text"], i) for i, r in enumerate(ranked)]
-        if has_null:
-            entries.append((None, -1))
-        table = literal_table(spark, entries, schema)
-        # Remember the proven size so that lookups can broadcast it without
-        # counting it again.
-        table.known_row_count = len(entries)
-        return table
-    ordered = (
-        firsts.where(F.col("text").isNotNull()).orderBy("first", "text").select("text")
-        .rdd.zipWithIndex().map(lambda p: (p[0][0], p[1]))
+    path = run_folder(spark, "dictionary")
+    (
+        df.groupBy(q(column).alias("text")).agg(F.min(q(order_by)).alias("first"))
+        .orderBy(F.col("text").isNull(), "first", "text")
+        .select("text", F.monotonically_increasing_id().alias("place"))
+        .write.parquet(path)
+    )
+    placed = spark.read.schema("text string, place long").parquet(path).select(
+        "text", F.expr("shiftright(place, 33)").alias("part"), F.expr("place & 8589934591").alias("within")
+    )
+    # One row per partition of the sort, so the window is tiny.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
     )
-    codes = spark.createDataFrame(ordered, schema)
-    has_null = df.where(q(column).isNull()).limit(1).count() > 0
-    if has_null:
-        codes = codes.unionByName(literal_table(spark, [(None, -1)], schema))
-    return codes.checkpoint()
+    code = F.when(F.col("text").isNull(), F.lit(-1)).otherwise(F.col("within") + F.col("offset")).cast("long")
+    return placed.join(F.broadcast(offsets), "part").select(F.col("text").alias(text_name), code.alias(code_name))
 
 
 def apply_dictionary(
@@ -211,10 +191,7 @@ def apply_dictionary(
     entries = dictionary.where(q(text_name).isNotNull()).select(
         q(text_name).alias("_dict_text"), q(code_name).alias("_dict_code")
     )
-    known = getattr(dictionary, "known_row_count", None)
-    if known is None:
-        known = entries.limit(broadcast_rows + 1).count()
-    small = known <= broadcast_rows
+    small = entries.limit(broadcast_rows + 1).count() <= broadcast_rows
     joined = df.join(F.broadcast(entries) if small else entries, q(column) == F.col("_dict_text"), "left")
     code = F.when(q(column).isNull(), F.lit(null_code).cast("long")).otherwise(
         F.coalesce(F.col("_dict_code"), F.lit(unseen_code).cast("long"))

@@ -96,13 +96,17 @@ class OrdinalEncoderModel(Model, HasInputCol, HasOutputCol, _HasLabels, DefaultP
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        from creditflow.operators.encoding import text_array
+
         c = q(self.getInputCol())
-        labels = self.getOrDefault(self.labels)
-        pos = F.array_position(F.array(*[F.lit(v) for v in labels]), c).cast("int") - 1
-        code = F.when(c.isNull(), F.lit(None).cast("int")).when(pos >= 0, pos)
+        codes = dataset.sparkSession.range(1).select(
+            F.posexplode(text_array(self.getOrDefault(self.labels))).alias("__code", "__label")
+        )
+        code = F.when(c.isNull(), F.lit(None).cast("int")).when(F.col("__code").isNotNull(), F.col("__code"))
         if self.getOrDefault(self.handleInvalid) == "error":
             code = code.otherwise(F.raise_error(F.concat(F.lit("unseen category: "), c)).cast("int"))
-        return dataset.withColumn(self.getOutputCol(), code)
+        joined = dataset.join(F.broadcast(codes), c == F.col("__label"), "left")
+        return joined.withColumn(self.getOutputCol(), code).drop("__code", "__label")
 
 
 class VocabularyOneHot(Estimator, HasInputCol, _HasLabels, DefaultParamsReadable, DefaultParamsWritable):

@@ -192,3 +192,19 @@ def test_join_suffixed(spark):
     out = join_suffixed(before, after, "k")
     assert out.columns == ["k", "t_x", "x", "t_y"]
     assert sorted((r.t_x, r.t_y) for r in out.collect()) == [("a", 0), ("b", 1)]
+
+
+def test_encoders_take_many_values(spark):
+    from creditflow.operators import encoding
+    from creditflow.operators.stages import OrdinalEncoder
+
+    n = 20_001
+    df = spark.range(n).selectExpr("id", f"concat('v', lpad({n} - id, 5, '0')) as word").repartition(7)
+    coded, dictionary = encoding.label_encode(df, "word", "id")
+    assert dictionary.count() == n
+    assert coded.join(df.select("id"), "id").where("word <> id").count() == 0
+    ordinal = OrdinalEncoder(inputCol="word", outputCol="code").fit(df).transform(df)
+    assert ordinal.where(f"code is null or code <> {n} - 1 - id").count() == 0
+    long = encoding.one_hot_long(df.where("id < 2"), "id", ["word"])
+    assert long.count() == 2 * (2 + 1)
+    assert len(encoding.vocabulary(df, "word")) == n
