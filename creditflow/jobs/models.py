@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from creditflow.operators import sampling
 from creditflow.operators.encoding import label_encode as encode_by_first_appearance
 from creditflow.operators.encoding import one_hot_long
+from creditflow.operators.joins import join_suffixed
 from creditflow.operators.profiling import variance_screen
 from creditflow.operators.stages import MeanFiller, OrdinalEncoder, Standardizer, StandardizerModel
 from creditflow.plans import features as fp
@@ -386,6 +387,21 @@ FROM application a LEFT JOIN d ON a.ORGANIZATION_TYPE = d.t
 """
 
 
+def join_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each applicant's organisation text (``_x``) beside its code (``_y``), to
+    check an encoding against the table it came from."""
+    app = read_table(spark, data_dir, "application").select("SK_ID_CURR", "ORGANIZATION_TYPE")
+    encoded, _ = encode_by_first_appearance(app, "ORGANIZATION_TYPE", "SK_ID_CURR")
+    return join_suffixed(app, encoded, "SK_ID_CURR")
+
+
+JOIN_BEFORE_AFTER_SQL = """
+WITH e AS (""" + LABEL_ENCODE_SQL + """)
+SELECT a.SK_ID_CURR, a.ORGANIZATION_TYPE AS ORGANIZATION_TYPE_x, e.ORGANIZATION_TYPE AS ORGANIZATION_TYPE_y
+FROM application a JOIN e ON a.SK_ID_CURR = e.SK_ID_CURR
+"""
+
+
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income type and occupation one-hot encoded from the values found in
     the data, plus a null indicator each; returned long."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from creditflow.operators.columns import q
 
@@ -32,8 +31,3 @@ def left_join_blocks(base: DataFrame, blocks: Sequence[DataFrame], key: str) ->
     for block in blocks:
         out = out.join(block, key, "left")
     return out
-
-
-def distinct_keys(df: DataFrame, key: str) -> DataFrame:
-    """The distinct non-null values of ``key``, for semi-join style lookups."""
-    return df.where(q(key).isNotNull()).select(q(key)).distinct().withColumn("_present", F.lit(True))

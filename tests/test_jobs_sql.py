@@ -77,6 +77,7 @@ CASES = {
     "ordinal_encode": (jm.ordinal_encode, jm.ORDINAL_ENCODE_SQL),
     "label_encode": (jm.label_encode, jm.LABEL_ENCODE_SQL),
     "one_hot": (jm.one_hot, jm.ONE_HOT_SQL),
+    "join_before_after": (jm.join_before_after, jm.JOIN_BEFORE_AFTER_SQL),
 }
 
 
