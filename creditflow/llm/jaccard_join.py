@@ -13,7 +13,8 @@ distance to any pivot.
    twice the radius, is joined recursively.  Where cells overlap too much to
    help, documents are compared exactly, without pairs that are already
    connected, that the triangle inequality rules out or that share no rare
-   shingle.
+   shingle.  Small regions first compare profiles, counts of shingles by hash
+   range, and fetch texts only for documents that may have a link there.
 4. A region too large for one task is dealt over blocks that all hold its
    pivot.  What stays unconnected there goes through another round with the
    next pivots.
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from itertools import groupby
+from itertools import combinations, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -48,6 +49,9 @@ SMALLEST_CELL = 24
 #: Cells are joined one by one only if together they hold at most so many times
 #: the documents of their region.
 MOST_OVERLAP = 1.5
+#: Regions of at most so many documents compare profiles before texts.  Larger
+#: ones are few; they fetch all their texts.
+PROFILED_MEMBERS = 64
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -57,6 +61,22 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(window_hashes(hashes, min(SHINGLE_WORDS, len(words)) or 1))
 
 
+def profile(shingles: np.ndarray) -> bytes:
+    """How many shingles of a set fall into each hash range, four to eight on average."""
+    bits = max(4, len(shingles).bit_length() - 3)
+    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def may_link(size: int, counts: np.ndarray, other_size: int, other: np.ndarray, percent: int) -> bool:
+    """Whether two profiles leave room for a link: two sets differ in at least
+    as many shingles as their profiles do."""
+    ranges = min(len(counts), len(other))
+    difference = int(np.abs(counts.reshape(ranges, -1).sum(axis=1) - other.reshape(ranges, -1).sum(axis=1)).sum())
+    both = size + other_size
+    return 100 * (both - difference) >= percent * (both + difference)
+
+
 def count_levels(counts: np.ndarray) -> np.ndarray:
     """Counts on a logarithmic scale, four steps to a doubling."""
     return np.minimum(np.ceil(4 * np.log2(1 + counts)), 255).astype(np.uint8)
@@ -98,15 +118,15 @@ def shingle_counts(documents: DataFrame) -> np.ndarray:
 
 
 def rarest_shingles(documents: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, high, low, rarest``: each document's set size, the
-    hash of its set (null if empty) and so many of its rarest shingles that any
-    linked document shares one."""
+    """``doc_id, n_shingles, high, low, profile, rarest``: each document's set
+    size, the hash of its set (null if empty), its profile and so many of its
+    rarest shingles that any linked document shares one."""
     shared = documents.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches):
         order = shared.value
         for batch in batches:
-            sizes, highs, lows, rarest = [], [], [], []
+            sizes, highs, lows, profiles, rarest = [], [], [], [], []
             for text in batch.column(1).to_pylist():
                 found = shingle_set(text)
                 high, low = hash128(found.tobytes()) if len(found) else (None, None)
@@ -115,12 +135,14 @@ def rarest_shingles(documents: DataFrame, levels: np.ndarray, percent: int) -> D
                 sizes.append(len(found))
                 highs.append(high)
                 lows.append(low)
+                profiles.append(profile(found))
                 rarest.append(found[by_count[: len(found) - needed + 1]].view(np.int64))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(highs, pa.int64()), pa.array(lows, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(rarest, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "high", "low", "rarest"])
+            columns = [batch.column(0), *[pa.array(column, pa.int64()) for column in (sizes, highs, lows)]]
+            columns += [pa.array(profiles, pa.binary()), pa.array(rarest, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "high", "low", "profile", "rarest"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, high long, low long, rarest array<long>"
+        run, "doc_id long, n_shingles long, high long, low long, profile binary, rarest array<long>"
     )
 
 
@@ -221,15 +243,34 @@ class Region:
         return bool((self.component[members] == self.component[members[0]]).all())
 
 
+def blocks_of(batches):
+    """Rows of one block of a region after another, from rows sorted by pivot and block."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    return groupby(rows, key=itemgetter(0, 1))
+
+
+def linkable_members(percent: int):
+    """Leaves the documents of each block whose profile allows a link with another one's."""
+
+    def run(batches):
+        for (pivot, block), members in blocks_of(batches):
+            members = [(doc_id, size, np.frombuffer(counts, np.uint8).astype(np.int64)) for _, _, doc_id, size, counts in members]
+            kept = set()
+            for (a, *one), (b, *other) in combinations(members, 2):
+                if a != b and not {a, b} <= kept and may_link(*one, *other, percent):
+                    kept |= {a, b}
+            if kept:
+                columns = [pa.array([pivot] * len(kept), pa.int64()), pa.array([block] * len(kept), pa.int32()), pa.array(sorted(kept), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["pivot", "block", "doc_id"])
+
+    return run
+
+
 def region_links(percent: int):
     """Joins regions that arrive one after another, sorted by pivot and block."""
 
-    def rows(batches):
-        for batch in batches:
-            yield from zip(*(column.to_pylist() for column in batch.columns))
-
     def run(batches):
-        for _, members in groupby(rows(batches), key=itemgetter(0, 1)):
+        for _, members in blocks_of(batches):
             texts = {doc_id: text for _, _, doc_id, text in members}
             region = Region(np.array(list(texts)), [shingle_set(text) for text in texts.values()], percent)
             region.join(np.arange(len(texts)))
@@ -240,9 +281,11 @@ def region_links(percent: int):
     return run
 
 
-def find_links(documents: DataFrame, candidates: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+def find_links(documents: DataFrame, profiles: DataFrame, candidates: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """Links that connect what is connected, among ``candidates``
-    (``shingle, doc_id, n_shingles``); returns ``node, component``."""
+    (``shingle, doc_id, n_shingles``); returns ``node, component``.
+
+    ``profiles`` (``doc_id, n_shingles, profile``) has every candidate."""
     spark = documents.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     groups = None
@@ -263,18 +306,29 @@ def find_links(documents: DataFrame, candidates: DataFrame, percent: int, block_
             regions.groupBy("pivot")
             .agg(F.sum("n_shingles").alias("weight"), F.count(F.lit(1)).alias("members"))
             .where("members > 1")
-            .selectExpr("pivot", f"int(greatest(1, ceil(weight / {block_shingles}))) as blocks"),
+            .selectExpr("pivot", "members", f"int(greatest(1, ceil(weight / {block_shingles}))) as blocks"),
             "region-blocks",
         )
         dealt = regions.join(blocks, "pivot").select(
             "pivot",
+            "members",
             "doc_id",
             F.explode(
                 F.expr("if(doc_id = pivot, sequence(0, blocks - 1), array(int(pmod(xxhash64(doc_id), blocks))))")
             ).alias("block"),
         )
+        dealt = stored(dealt, "dealt-members")
+        small = F.col("members") <= PROFILED_MEMBERS
+        linkable = (
+            profiles.join(hinted(dealt.where(small)), "doc_id")
+            .select("pivot", "block", "doc_id", "n_shingles", "profile")
+            .repartition("pivot", "block")
+            .sortWithinPartitions("pivot", "block")
+            .mapInArrow(linkable_members(percent), "pivot long, block int, doc_id long")
+            .unionByName(dealt.where(~small).select("pivot", "block", "doc_id"))
+        )
         found = (
-            documents.select("doc_id", "text").join(hinted(stored(dealt, "dealt-members")), "doc_id")
+            documents.select("doc_id", "text").join(hinted(stored(linkable, "linkable-members")), "doc_id")
             .select("pivot", "block", "doc_id", "text")
             .repartition("pivot", "block")
             .sortWithinPartitions("pivot", "block")
@@ -307,7 +361,7 @@ def group_near_copies(
     )
     distinct = described.join(hinted(copies), "doc_id", "left_anti")
     candidates = stored(possible_partners(distinct, percent), "shared-shingles")
-    groups = find_links(documents, candidates, percent, block_shingles)
+    groups = find_links(documents, described.select("doc_id", "n_shingles", "profile"), candidates, percent, block_shingles)
     return (
         described.select("doc_id", "n_shingles", "high", "low")
         .join(classes, ["high", "low"], "left")
