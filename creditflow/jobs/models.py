@@ -20,6 +20,7 @@ from creditflow.sources.tables import read_table, read_tables
 from creditflow.sources.workspace import run_folder
 
 MODEL_VERSION = "1"
+REQUEST_MODEL, REQUEST_DICTIONARY = "no_bureau_default_model", "organisation_dictionary"
 
 
 def stored_training_tables(spark: SparkSession, data_dir: str, label_fill: bool, folder: str | None = None) -> dict[str, DataFrame]:
@@ -100,6 +101,17 @@ FROM application a, m WHERE a.TARGET IS NOT NULL GROUP BY a.TARGET
 # ------------------------------------------------------------- models
 
 
+def publish_request_model(
+    spark: SparkSession, data_dir: str, models_dir: str, version: str = MODEL_VERSION, params: md.TreeParams | None = None
+) -> None:
+    """Train the no-bureau model and store it under ``models_dir``, with the
+    organisation dictionary that its features were built with."""
+    tables = stored_training_tables(spark, data_dir, label_fill=False)
+    model = md.gbt_pipeline(fp.NO_BUREAU_FEATURES, params).fit(md.labelled(tables["no_bureau"]))
+    model.write().save(md.model_path(models_dir, REQUEST_MODEL, version))
+    write_table(tables["dictionary"], md.model_path(models_dir, REQUEST_DICTIONARY, version))
+
+
 def _fit_segments(spark: SparkSession, data_dir: str, params: md.TreeParams | None = None, folder: str | None = None):
     folder = folder or run_folder(spark, "models")
     tables = stored_training_tables(spark, data_dir, label_fill=False, folder=f"{folder}/tables")

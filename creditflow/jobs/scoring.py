@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from creditflow.jobs.models import MODEL_VERSION, REQUEST_DICTIONARY, REQUEST_MODEL
 from creditflow.plans import features as fp
 from creditflow.plans import modeling as md
 from creditflow.plans import requests as rq
@@ -25,36 +26,24 @@ def export_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_csv(spark, path, schema=features.schema)
 
 
-def _request_model(spark: SparkSession, data_dir: str, folder: str, params: md.TreeParams | None = None):
-    """Fit and save the no-bureau model used for requests; return its path
-    and the organisation dictionary."""
-    from creditflow.jobs.models import MODEL_VERSION, stored_training_tables
-
-    tables = stored_training_tables(spark, data_dir, label_fill=False, folder=f"{folder}/tables")
-    model = md.gbt_pipeline(fp.NO_BUREAU_FEATURES, params).fit(md.labelled(tables["no_bureau"]))
-    path = md.model_path(f"{folder}/models", "no_bureau_default_model", MODEL_VERSION)
-    model.write().save(path)
-    return path, tables["dictionary"]
-
-
-def score_requests(spark: SparkSession, data_dir: str, params: md.TreeParams | None = None) -> DataFrame:
-    """Train the no-bureau model, then score every raw request: accepted
+def score_requests(spark: SparkSession, data_dir: str, models_dir: str, version: str = MODEL_VERSION) -> DataFrame:
+    """Score every raw request with the stored model of that version: accepted
     requests get a default probability and 0/1 prediction, rejected ones
     their reason."""
-    folder = run_folder(spark, "request-scores")
-    path, dictionary = _request_model(spark, data_dir, folder, params)
-    parsed = rq.parse_requests(read_table(spark, data_dir, "scoring_requests"))
-    return score_parsed(parsed, dictionary, PipelineModel.load(path))
+    dictionary = spark.read.parquet(md.model_path(models_dir, REQUEST_DICTIONARY, version))
+    model = PipelineModel.load(md.model_path(models_dir, REQUEST_MODEL, version))
+    return score_parsed(rq.parse_requests(read_table(spark, data_dir, "scoring_requests")), dictionary, model)
 
 
-def score_stream(spark: SparkSession, data_dir: str, params: md.TreeParams | None = None) -> DataFrame:
-    """Score the request table as a stream (all files available now),
-    checkpointed, and return what the stream wrote."""
+def score_stream(spark: SparkSession, data_dir: str, models_dir: str, version: str = MODEL_VERSION) -> DataFrame:
+    """Score the request table as a stream (all files available now) with the
+    stored model of that version, checkpointed, and return what the stream wrote."""
     folder = run_folder(spark, "request-stream")
-    path, dictionary = _request_model(spark, data_dir, folder, params)
+    dictionary = spark.read.parquet(md.model_path(models_dir, REQUEST_DICTIONARY, version))
     # The request table is one file; a glob lets the file stream source
     # watch the folder for it (and for more files named like it).
     source = f"{data_dir.rstrip('/')}/scoring_requests*.parquet"
-    query = start_scoring(spark, source, dictionary, path, f"{folder}/scored", f"{folder}/checkpoint")
+    model = md.model_path(models_dir, REQUEST_MODEL, version)
+    query = start_scoring(spark, source, dictionary, model, f"{folder}/scored", f"{folder}/checkpoint")
     query.awaitTermination()
     return scored_requests(spark, f"{folder}/scored")

@@ -51,6 +51,10 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
+        # Quoted text may hold line breaks.  With the separator named, a
+        # carriage return inside quotes stays as it is.
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("mode", "FAILFAST")
     )
     if schema is not None:

@@ -14,9 +14,10 @@ def _rows(df):
 
 
 def test_csv_round_trip_keeps_text(spark, scratch):
-    # Made-up text with commas, quotes, edge spaces and accents.
+    # Made-up text with commas, quotes, edge spaces, accents and line breaks.
     df = spark.createDataFrame(
-        [(1, 'a, "quoted"', 1.5), (2, " edge ", None), (3, "Université", 0.1), (4, None, -2.0), (5, "", 3.0)],
+        [(1, 'a, "quoted"', 1.5), (2, " edge ", None), (3, "Université", 0.1), (4, None, -2.0), (5, "", 3.0),
+         (6, "two\nlines", 1.0), (7, "a\r\nb\rc", 2.0), (8, "\r", 2.0), (9, "end\n", None)],
         "k long, t string, x double",
     )
     path = os.path.join(scratch, "csv")
