@@ -268,23 +268,23 @@ def test_revealing_terms_are_removed(spark):
     assert "[email]" in clean[0]
 
 
-def test_backoff_scores(spark, texts):
-    floor = 0.004
-    rows = {r.doc_id: r for r in backoff_scores.score_by_backoff(table(spark, texts), floor, 100).collect()}
+@pytest.mark.parametrize("frequent_words", [0, 60, 500_000])
+def test_backoff_scores(spark, texts, frequent_words):
+    """Every word has its own count, however it reaches the texts."""
+    rows = {r.doc_id: r for r in backoff_scores.score_by_backoff(table(spark, texts), frequent_words, 100).collect()}
     words = [(text or "").encode().lower().split() for text in texts]
     count, total = collections.Counter(word for one in words for word in one), sum(map(len, words))
     pairs = [collections.Counter(zip(one, one[1:])) for one in words]
     everywhere = sum(pairs, collections.Counter())
-    known = lambda word: count[word] if count[word] >= floor * total else max(floor * total, 1)
     for number, one in enumerate(words):
         score = 0.0
         for at, word in enumerate(one):
             pair = (one[at - 1], word)
             other = everywhere[pair] - pairs[number][pair] if at else 0
-            score += math.log(other / known(pair[0]) if other else known(word) / total * (0.4 if at else 1))
+            score += math.log(other / count[pair[0]] if other else count[word] / total * (0.4 if at else 1))
         assert rows[number].n_words == len(one)
         if one:
-            assert math.isclose(rows[number].score, score / len(one), abs_tol=0.01)
+            assert math.isclose(rows[number].score, score / len(one), abs_tol=1e-5)
         else:
             assert rows[number].score is None
 
