@@ -93,47 +93,61 @@ def base_spans(documents: DataFrame) -> DataFrame:
     )
 
 
+def terms_of(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
 def revealing_terms(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """``term, action``: terms whose presence reveals a protected entity."""
-    context = lambda start, length: F.substring("text", start, length)
+    """``term, action``: terms whose presence reveals a protected entity.
+
+    All shares are shares of distinct texts, so copies of a text change nothing.
+    """
+    firsts = stored(documents.groupBy(F.md5("text").alias("digest")).agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "distinct-texts")
+    documents = documents.join(hinted(firsts), "doc_id", "left_semi")
+    part = lambda start, length: F.substring("text", start, length)
     beside = (
         documents.select("doc_id", "text").join(hinted(spans), "doc_id")
         .select(
+            "doc_id",
+            "text",
             F.concat_ws(":", "kind", F.lower("match")).alias("entity"),
             F.concat_ws(
                 " \n ",
-                context(F.greatest(F.col("start") - CONTEXT_CHARACTERS + 1, F.lit(1)), F.least("start", F.lit(CONTEXT_CHARACTERS))),
-                context(F.col("end") + 1, F.lit(CONTEXT_CHARACTERS)),
+                part(F.greatest(F.col("start") - CONTEXT_CHARACTERS + 1, F.lit(1)), F.least("start", F.lit(CONTEXT_CHARACTERS))),
+                part(F.col("end") + 1, F.lit(CONTEXT_CHARACTERS)),
             ).alias("context"),
         )
-        .distinct()
+        # Words cut off at the edge of a context are no terms of the text.
+        .select("doc_id", "entity", F.xxhash64("context").alias("context"), F.array_intersect(terms_of("context"), terms_of("text")).alias("terms"))
     )
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(TERM), F.lit(0)))
+    beside = stored(beside, "entity-contexts")
+    shared = beside.select("doc_id", "entity", "context", F.explode("terms").alias("term"))
     together = (
-        beside.select("entity", F.explode(terms).alias("term"))
-        .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
-        .where(F.col("together") >= MIN_CONTEXTS)
+        shared.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("together"))
+        .where(F.col("contexts") >= MIN_CONTEXTS)
     )
-    together = stored(together, "entity-terms")
-    candidates = hinted(stored(together.select("term").distinct(), "candidate-terms"))
-    tokens = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    nearby = shared.groupBy("term").agg(F.count_distinct("doc_id").alias("nearby"))
+    entities = beside.groupBy("entity").agg(F.count_distinct("doc_id").alias("holding"))
+    total = firsts.agg(F.count(F.lit(1)).alias("texts"))
+    reveals = lambda share: (share >= GENERALISE_SHARE) & (F.log2(share * F.col("texts") / F.col("holding")) >= MIN_BITS)
+    # A term is in at least the texts that hold it beside any entity, so no share is larger than this one.
+    possible = together.join(nearby, "term").join(entities, "entity").join(F.broadcast(total), F.lit(True)).where(reveals(F.col("together") / F.col("nearby")))
+    possible = stored(possible, "entity-terms")
+    candidates = hinted(stored(possible.select("term").distinct(), "candidate-terms"))
+    tokens = documents.select(F.explode(terms_of("text")).alias("term"))
     everywhere = tokens.join(candidates, "term").groupBy("term").agg(F.count(F.lit(1)).alias("everywhere"))
-    entities = beside.groupBy("entity").agg(F.count(F.lit(1)).alias("contexts"))
-    total = documents.agg(F.count("text").alias("documents"))
-    share = F.col("together") / F.greatest("everywhere", "together")
+    share = F.col("together") / F.col("everywhere")
     return (
-        together.join(everywhere, "term").join(entities, "entity").join(F.broadcast(total), F.lit(True))
-        .where((share >= GENERALISE_SHARE) & (F.log2(share * F.col("documents") / F.col("contexts")) >= MIN_BITS))
+        possible.join(everywhere, "term").where(reveals(share))
         .groupBy("term").agg(F.when(F.max(share) >= REMOVE_SHARE, "remove").otherwise("generalise").alias("action"))
     )
 
 
 def term_spans(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Where documents hold revealing terms, in the shape of ``base_spans``."""
-    held = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}'_-])\Q"), F.col("term"), F.lit(r"\E(?![\p{L}\p{N}'_-])"))
     pieces = (
-        documents.select("doc_id", "text", F.explode(held).alias("term")).join(hinted(terms), "term")
+        documents.select("doc_id", "text", F.explode(terms_of("text")).alias("term")).join(hinted(terms), "term")
         .select("doc_id", "term", "action", F.posexplode(found("text", pattern)).alias("place", "piece"))
         .select("doc_id", "term", "action", "place", "piece.gap", "piece.match")
     )

@@ -268,6 +268,14 @@ def test_revealing_terms_are_removed(spark):
     assert "[email]" in clean[0]
 
 
+def test_copies_do_not_hide_revealing_terms(spark):
+    """The person is made up."""
+    texts = [f"{prose(n, 9)} Quentinius {prose(n + 50, 2)} mail q@example.org {prose(n + 90, 9)}" for n in range(5)]
+    texts += [texts[0]] * 1000 + [prose(n, 40) for n in range(300, 4000)]
+    found = disclosure.find_disclosures(table(spark, texts)).where("kind = 'remove' and lower(match) = 'quentinius'")
+    assert {r.doc_id for r in found.collect()} == set(range(1005))
+
+
 @pytest.mark.parametrize("frequent_words", [0, 60, 500_000])
 def test_backoff_scores(spark, texts, frequent_words):
     """Every word has its own count, however it reaches the texts."""
