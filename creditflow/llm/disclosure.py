@@ -168,15 +168,27 @@ def find_disclosures(documents: DataFrame) -> DataFrame:
     return base.unionByName(term_spans(documents, terms))
 
 
+def merged(spans: DataFrame) -> DataFrame:
+    """Join overlapping spans to one that covers them all, of the first kind among theirs."""
+    ordered = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("apart", F.coalesce(F.col("start") >= reached, F.lit(True)).cast("int"))
+        .withColumn("run", F.sum("apart").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("doc_id", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("kind", "kind_no").alias("kind"))
+    )
+
+
 def sanitise(documents: DataFrame) -> DataFrame:
     """``doc_id, clean_text`` for each document with something to protect: spans
     give way to their kind in brackets, removed terms to nothing."""
-    spans = find_disclosures(documents).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"))
+    spans = merged(find_disclosures(documents)).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "kind"))).alias("spans"))
     replaced = """
     aggregate(spans, named_struct('at', 0L, 'parts', cast(array() as array<string>)),
-      (done, s) -> if(s.start < done.at, done, named_struct(
+      (done, s) -> named_struct(
         'at', s.end,
-        'parts', concat(done.parts, array(substr(text, int(done.at) + 1, int(s.start - done.at)), if(s.kind = 'remove', '', concat('[', s.kind, ']')))))),
+        'parts', concat(done.parts, array(substr(text, int(done.at) + 1, int(s.start - done.at)), if(s.kind = 'remove', '', concat('[', s.kind, ']'))))),
       done -> concat(array_join(done.parts, ''), substr(text, int(done.at) + 1)))
     """
     return documents.select("doc_id", "text").join(spans, "doc_id").select("doc_id", F.expr(replaced).alias("clean_text"))

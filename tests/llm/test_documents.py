@@ -268,6 +268,15 @@ def test_revealing_terms_are_removed(spark):
     assert "[email]" in clean[0]
 
 
+def test_overlapping_spans_are_covered_whole(spark):
+    """The person, the addresses and the number are made up."""
+    texts = [f"{prose(n, 9)} Quentinius {prose(n + 50, 2)} mail q@example.org {prose(n + 90, 9)}" for n in range(6)]
+    texts += [prose(n, 40) for n in range(300, 4000)]
+    texts += ["write to quentinius.smith@mail.example now", "call +49 30 1234567@mail.example now"]
+    clean = {r.doc_id: r.clean_text for r in disclosure.sanitise(table(spark, texts)).collect()}
+    assert [clean[len(texts) - 2], clean[len(texts) - 1]] == ["write to [email] now", "call [email] now"]
+
+
 def test_copies_do_not_hide_revealing_terms(spark):
     """The person is made up."""
     texts = [f"{prose(n, 9)} Quentinius {prose(n + 50, 2)} mail q@example.org {prose(n + 90, 9)}" for n in range(5)]
