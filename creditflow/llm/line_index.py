@@ -175,6 +175,6 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.join(dropped, "doc_id", "left").select(
         "doc_id",
         F.expr("coalesce(char_length(text) - char_length(replace(text, '\\n', '')), 0) + 1L").alias("n_lines"),
-        F.expr("coalesce(size(dropped_lines), 0)").cast("long").alias("n_dropped"),
+        F.expr("size(coalesce(dropped_lines, array()))").cast("long").alias("n_dropped"),
         F.sha2(F.coalesce(without_lines("text", "dropped_lines"), F.lit("")), 256).alias("kept_sha256"),
     )
