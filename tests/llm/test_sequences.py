@@ -119,7 +119,7 @@ def test_chunks_are_shared_and_joins_exact(tokenizer_file):
         chunks, parts = ["".join(pick.choices(pieces, k=pick.randint(1, 7))) for _ in range(5)], []
         for chunk in (chunk.encode() for chunk in chunks):
             first, last = chunked_bpe.agreed_places(chunk) or (len(chunk), None)
-            inner = None if last is None else chunked_bpe.token_ids(encoding, chunk[first:last]).tobytes()
+            inner = None if last is None else chunked_bpe.token_ids(encoding, chunk[first:last]).astype(chunked_bpe.id_type(encoding)).tobytes()
             parts.append((chunk[:first], inner, None if last is None else chunk[last:]))
         whole = chunked_bpe.token_ids(encoding, "".join(chunks).encode())
         assert chunked_bpe.join_chunks(encoding, parts).tolist() == whole.tolist()
