@@ -5,7 +5,7 @@
     python -m creditflow --list
 
 ``<job>`` is a function name in ``creditflow.jobs.features``, ``tables``,
-``requests``, ``models`` or ``scoring``.
+``requests``, ``models``, ``scoring`` or ``reports``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import argparse
 import importlib
 import inspect
 
-MODULES = ["features", "tables", "requests", "models", "scoring"]
+MODULES = ["features", "tables", "requests", "models", "scoring", "reports"]
 
 
 def available_jobs() -> dict:

@@ -112,7 +112,9 @@ def publish_request_model(
     write_table(tables["dictionary"], md.model_path(models_dir, REQUEST_DICTIONARY, version))
 
 
-def _fit_segments(spark: SparkSession, data_dir: str, params: md.TreeParams | None = None, folder: str | None = None):
+def fit_segments(spark: SparkSession, data_dir: str, params: md.TreeParams | None = None, folder: str | None = None):
+    """Train, evaluate and save each segment's model; returns the stored
+    training tables and one result per segment."""
     folder = folder or run_folder(spark, "models")
     tables = stored_training_tables(spark, data_dir, label_fill=False, folder=f"{folder}/tables")
     def fit(segment: str):
@@ -125,7 +127,7 @@ def _fit_segments(spark: SparkSession, data_dir: str, params: md.TreeParams | No
 def train_segment_models(spark: SparkSession, data_dir: str, params: md.TreeParams | None = None) -> DataFrame:
     """Train, evaluate and save one model per segment: hold-out sizes, ROC
     AUC of the probability and the label-based AUC of the 0/1 predictions."""
-    _, results = _fit_segments(spark, data_dir, params)
+    _, results = fit_segments(spark, data_dir, params)
     parts = []
     for r in results:
         c = md.confusion(r.test_predictions)
@@ -142,7 +144,7 @@ def train_segment_models(spark: SparkSession, data_dir: str, params: md.TreePara
 def confusion_counts(spark: SparkSession, data_dir: str, params: md.TreeParams | None = None) -> DataFrame:
     """Confusion counts, accuracy, precision and recall of each segment model
     on its hold-out."""
-    _, results = _fit_segments(spark, data_dir, params)
+    _, results = fit_segments(spark, data_dir, params)
     parts = [
         md.confusion(r.test_predictions).select(
             F.lit(r.segment).alias("segment"), "tp", "fp", "tn", "fn", "accuracy", "precision", "recall"
@@ -172,7 +174,7 @@ def score_feature_table(spark: SparkSession, data_dir: str, params: md.TreeParam
     """Score every applicant of both stored training tables with its
     segment's saved model (each loaded once) and write the predictions."""
     folder = run_folder(spark, "scores")
-    tables, results = _fit_segments(spark, data_dir, params, folder=folder)
+    tables, results = fit_segments(spark, data_dir, params, folder=folder)
     parts = []
     for r in results:
         model = PipelineModel.load(r.path)

@@ -9,13 +9,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from creditflow.functions.expressions import flag, is_null_token, sanitize_name
 from creditflow.operators.columns import q
-from creditflow.sources.workspace import run_folder
+from creditflow.operators.ranking import numbered
 
 
 def indicator_name(column: str, value: str, naming: Callable[[str], str] = sanitize_name) -> str:
@@ -146,29 +146,11 @@ def code_dictionary(
     column holds a null.
 
     First appearances come from one grouped ``min`` (combined map-side) and
-    are sorted over all partitions.  The sorted table is written to the run
-    folder; a text's code is its place within its partition plus the size of
-    the partitions before."""
-    text_name = text_name or f"{column}_TEXT"
-    code_name = code_name or column
-    spark = df.sparkSession
-    path = run_folder(spark, "dictionary")
-    (
-        df.groupBy(q(column).alias("text")).agg(F.min(q(order_by)).alias("first"))
-        .orderBy(F.col("text").isNull(), "first", "text")
-        .select("text", F.monotonically_increasing_id().alias("place"))
-        .write.parquet(path)
-    )
-    placed = spark.read.schema("text string, place long").parquet(path).select(
-        "text", F.expr("shiftright(place, 33)").alias("part"), F.expr("place & 8589934591").alias("within")
-    )
-    # One row per partition of the sort, so the window is tiny.
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy("part").agg(F.count(F.lit(1)).alias("n")).select(
-        "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
-    )
-    code = F.when(F.col("text").isNull(), F.lit(-1)).otherwise(F.col("within") + F.col("offset")).cast("long")
-    return placed.join(F.broadcast(offsets), "part").select(F.col("text").alias(text_name), code.alias(code_name))
+    are numbered in a sort over all partitions."""
+    firsts = df.groupBy(q(column).alias("text")).agg(F.min(q(order_by)).alias("first"))
+    placed = numbered(firsts, F.col("text").isNull(), "first", "text")
+    code = F.when(F.col("text").isNull(), F.lit(-1)).otherwise(F.col("position")).cast("long")
+    return placed.select(F.col("text").alias(text_name or f"{column}_TEXT"), code.alias(code_name or column))
 
 
 def apply_dictionary(

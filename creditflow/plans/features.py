@@ -20,9 +20,10 @@ reuse that partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.functions.expressions import (
@@ -115,12 +116,13 @@ def organisation_dictionary(application: DataFrame) -> DataFrame:
     )
 
 
-def application_block(application: DataFrame, dictionary: DataFrame) -> DataFrame:
+def application_block(application: DataFrame, dictionary: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
     """Application block before any filling: key, label, the 11 columns and
-    the 28 indicators, in model order."""
+    the 28 indicators, in model order, then any columns to ``keep``."""
     base = application.select(
         KEY,
         LABEL,
+        F.struct(F.lit(0).alias("_"), *keep).alias("_kept"),
         "CNT_CHILDREN",
         nan_to_null("AMT_INCOME_TOTAL").alias("AMT_INCOME_TOTAL"),
         "DAYS_BIRTH",
@@ -136,7 +138,7 @@ def application_block(application: DataFrame, dictionary: DataFrame) -> DataFram
         *exact_indicators("OCCUPATION_TYPE", "OCCUPATION_TYPE", OCCUPATION_TYPES, nan_indicator=null_like("OCCUPATION_TYPE")),
     )
     coded = apply_dictionary(base, "ORGANIZATION_TYPE", dictionary, "ORGANIZATION_TYPE_TEXT", "ORGANIZATION_TYPE")
-    return coded.select(KEY, LABEL, *[q(c) for c in APPLICATION_FEATURES])
+    return coded.select(KEY, LABEL, *[q(c) for c in APPLICATION_FEATURES], "_kept.*").drop("_")
 
 
 def application_features(application: DataFrame, dictionary: DataFrame | None = None, label_fill: bool = True) -> DataFrame:
