@@ -240,6 +240,25 @@ def train_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def tune_segment_models(spark: SparkSession, data_dir: str, candidates=md.candidate_pipelines) -> DataFrame:
+    """Choose each segment's model by cross-validation on its training part,
+    save the winner, and test it once on the hold-out.  ``candidates`` gives the
+    competing pipelines for a list of features."""
+    folder = run_folder(spark, "tuned-models")
+    tables = stored_training_tables(spark, data_dir, label_fill=False, folder=f"{folder}/tables")
+
+    def tune(segment: str) -> list[tuple]:
+        pipelines = candidates(fp.SEGMENT_FEATURES[segment])
+        aucs = md.cross_validated_auc(md.split(tables[segment])[0], pipelines)
+        best = md.choose_model(aucs)
+        path = md.model_path(f"{folder}/models", f"{segment}_default_model", MODEL_VERSION)
+        winner = md.train_segment(tables[segment], fp.SEGMENT_FEATURES[segment], segment, pipeline=pipelines[best], save_to=path)
+        return [(segment, name, auc, name == best, winner.auc if name == best else None) for name, auc in aucs.items()]
+
+    rows = [row for found in md.for_each_segment(tune, list(fp.SEGMENT_FEATURES)) for row in found]
+    return spark.createDataFrame(rows, "segment string, candidate string, cv_auc double, chosen boolean, holdout_auc double")
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled no-bureau applicants with their 65 features as one ordered
     array (nulls kept)."""

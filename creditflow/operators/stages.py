@@ -13,7 +13,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasLabelCol, HasOutputCol, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.functions.expressions import flag, nan_to_null
@@ -206,6 +206,29 @@ class ClassWeighterModel(Model, HasLabelCol, _HasWeights, DefaultParamsReadable,
         return dataset.withColumn(self.getOrDefault(self.weightCol), w.otherwise(F.lit(1.0)))
 
 
+class EarlyStopping(Estimator):
+    """Fit boosted trees with as many rounds as rows set aside call for.
+
+    ``trees`` is a ``GBTClassifier`` whose ``maxIter`` is the most rounds tried.
+    They are first fitted without the rows that ``validation`` marks; the round
+    with the smallest loss on those rows is where the final fit, on all rows,
+    stops.  Without a usable loss (no marked or no other rows) all rounds are kept."""
+
+    def __init__(self, trees, validation: Column):
+        super().__init__()
+        self.trees, self.validation = trees, validation
+
+    def rounds(self, dataset: DataFrame) -> int:
+        aside, rest = dataset.where(self.validation), dataset.where(~self.validation)
+        if aside.isEmpty() or rest.isEmpty():
+            return self.trees.getMaxIter()
+        losses = self.trees.fit(rest).evaluateEachIteration(aside)
+        return 1 + min(range(len(losses)), key=losses.__getitem__)
+
+    def _fit(self, dataset: DataFrame):
+        return self.trees.copy({self.trees.maxIter: self.rounds(dataset)}).fit(dataset)
+
+
 class _HasScaling(Params):
     means = Param(Params._dummy(), "means", "fitted means", TypeConverters.toListFloat)
     stds = Param(Params._dummy(), "stds", "fitted population standard deviations", TypeConverters.toListFloat)

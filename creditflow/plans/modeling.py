@@ -5,7 +5,8 @@ A model is one ``pyspark.ml`` pipeline, saved and loaded as a whole:
 1. ``MeanFiller``   nulls take training means (0 for a column without values)
 2. ``ClassWeighter`` minority rows weigh majority count / minority count
 3. ``VectorAssembler`` the segment's features in model order
-4. ``GBTClassifier`` binary boosted trees, seed 5
+4. ``EarlyStopping`` binary boosted trees, seed 5, with as many rounds as a
+   fifth of the training applicants call for
 
 Training reads the label-free training tables (no value derived from the
 label enters a feature).  The hold-out is chosen from ``SK_ID_CURR`` alone,
@@ -24,11 +25,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditflow.operators.sampling import train_test_split
-from creditflow.operators.stages import ClassWeighter, MeanFiller, Standardizer
+from creditflow.operators.sampling import key_bucket, train_test_split
+from creditflow.operators.stages import ClassWeighter, EarlyStopping, MeanFiller, Standardizer
 from creditflow.plans.features import KEY, LABEL
 
-SEED = 5
+#: Which applicants are held out, set aside to stop boosting, and in which fold the others lie.
+SEED, VALIDATION_SEED, FOLD_SEED = 5, 6, 7
 
 
 @dataclass
@@ -36,7 +38,9 @@ class TreeParams:
     """Boosted-tree settings.  Defaults are deliberately regularised
     (shallow trees, at least 100 rows per leaf, small steps, row
     subsampling): defaults are rare and weighted up, and deeper trees fit
-    the weighted noise of the few defaulters instead of the signal."""
+    the weighted noise of the few defaulters instead of the signal.
+    ``max_iter`` is the most rounds; a validation part of the training rows
+    decides how many are kept."""
 
     max_iter: int = 30
     max_depth: int = 3
@@ -57,10 +61,13 @@ def gbt_pipeline(features: list[str], params: TreeParams | None = None) -> Pipel
         MeanFiller(inputCols=features, default=0.0),
         ClassWeighter(labelCol="label", weightCol="weight"),
         VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
-        GBTClassifier(
-            labelCol="label", featuresCol="features", weightCol="weight", seed=SEED,
-            maxIter=p.max_iter, maxDepth=p.max_depth, stepSize=p.step_size, maxBins=p.max_bins,
-            minInstancesPerNode=p.min_instances_per_node, subsamplingRate=p.subsampling_rate,
+        EarlyStopping(
+            GBTClassifier(
+                labelCol="label", featuresCol="features", weightCol="weight", seed=SEED,
+                maxIter=p.max_iter, maxDepth=p.max_depth, stepSize=p.step_size, maxBins=p.max_bins,
+                minInstancesPerNode=p.min_instances_per_node, subsamplingRate=p.subsampling_rate,
+            ),
+            validation=key_bucket(KEY, VALIDATION_SEED) < 20,
         ),
     ])
 
@@ -158,7 +165,44 @@ def train_segment(
     return SegmentResult(segment, model, save_to, counts[0], counts[1], roc_auc(predictions), predictions)
 
 
-def for_each_segment(fit, segments: list[str]) -> list:
+def candidate_pipelines(features: list[str]) -> dict[str, Pipeline]:
+    """The models that compete for a segment, by a name for kind and settings."""
+    return {
+        "boosted trees, depth 3": gbt_pipeline(features),
+        "boosted trees, depth 1": gbt_pipeline(features, TreeParams(max_depth=1, step_size=0.2)),
+        "logistic regression, elastic net": logistic_pipeline(features),
+    }
+
+
+def cross_validated_auc(train: DataFrame, pipelines: dict[str, Pipeline], folds: int = 5) -> dict[str, float | None]:
+    """Mean ROC AUC of each pipeline over the folds that hold both classes.
+
+    A whole pipeline is fitted without each fold in turn, so the fold's own rows
+    change neither its filling, scaling and weights nor the model."""
+    fold = key_bucket(KEY, FOLD_SEED, folds)
+
+    def auc(task: tuple[str, int]) -> float | None:
+        name, number = task
+        rest, own = train.where(fold != number), train.where(fold == number)
+        if rest.isEmpty() or own.agg(F.count_distinct("label")).first()[0] < 2:
+            return None
+        return roc_auc(scored(pipelines[name].fit(rest), own))
+
+    tasks = [(name, number) for name in pipelines for number in range(folds)]
+    found = dict(zip(tasks, for_each_segment(auc, tasks, at_once=4)))
+    means = {}
+    for name in pipelines:
+        known = [found[name, number] for number in range(folds) if found[name, number] is not None]
+        means[name] = sum(known) / len(known) if known else None
+    return means
+
+
+def choose_model(aucs: dict[str, float | None]) -> str:
+    """The name with the highest AUC; ties go to the smallest name, and no AUC comes last."""
+    return min(aucs, key=lambda name: (aucs[name] is None, -(aucs[name] or 0.0), name))
+
+
+def for_each_segment(fit, segments: list, at_once: int | None = None) -> list:
     """Run ``fit`` for every segment (or any independent part) concurrently,
     results in input order.
 
@@ -167,7 +211,7 @@ def for_each_segment(fit, segments: list[str]) -> list:
     once instead of leaving cores idle between one segment's small jobs."""
     from concurrent.futures import ThreadPoolExecutor
 
-    with ThreadPoolExecutor(max_workers=len(segments)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or len(segments)) as pool:
         return list(pool.map(fit, segments))
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from creditflow.jobs import features as jf
 from creditflow.jobs import models as jm
+from creditflow.jobs import reports as rj
 from creditflow.jobs import requests as jr
 from creditflow.jobs import tables as jt
 from tests.oracle import assert_same
@@ -77,6 +78,8 @@ CASES = {
     "ordinal_encode": (jm.ordinal_encode, jm.ORDINAL_ENCODE_SQL),
     "label_encode": (jm.label_encode, jm.LABEL_ENCODE_SQL),
     "one_hot": (jm.one_hot, jm.ONE_HOT_SQL),
+    "link_integrity_report": (rj.link_integrity_report, rj.LINK_INTEGRITY_REPORT_SQL),
+    "request_drift_report": (rj.request_drift_report, rj.REQUEST_DRIFT_REPORT_SQL),
     "join_before_after": (jm.join_before_after, jm.JOIN_BEFORE_AFTER_SQL),
 }
 

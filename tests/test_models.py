@@ -6,9 +6,12 @@ import math
 import os
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from creditflow.operators.stages import MeanFiller, MeanFillerModel, OrdinalEncoder, Standardizer
+from creditflow.operators.sampling import key_bucket
+from creditflow.operators.stages import EarlyStopping, MeanFiller, MeanFillerModel, OrdinalEncoder, Standardizer
 from creditflow.plans import modeling as md
 
 
@@ -32,6 +35,44 @@ def test_gbt_learns_exact_rule_and_round_trips(spark, scratch):
     assert a == b
 
 
+def test_folds_never_train_on_their_own_rows(spark):
+    """What fills a gap in a fold comes from the other folds alone."""
+    table = md.labelled(_toy(spark, 120))
+    fold = key_bucket("SK_ID_CURR", md.FOLD_SEED, 5)
+    seen = []
+
+    class Watched:
+        def fit(self, rest):
+            seen.append({row.SK_ID_CURR for row in rest.collect()})
+            model = md.logistic_pipeline(["flag", "noise", "gappy"]).fit(rest)
+            filled = rest.where("gappy is not null").agg(F.avg("gappy")).first()[0]
+            assert math.isclose(model.stages[0].getOrDefault("means")[2], filled)
+            return model
+
+    aucs = md.cross_validated_auc(table, {"watched": Watched()})
+    folds = [{row.SK_ID_CURR for row in table.where(fold == number).collect()} for number in range(5)]
+    everyone = set(range(120))
+    assert aucs == {"watched": 1.0}
+    assert sorted(map(sorted, seen)) == sorted(sorted(everyone - own) for own in folds)
+
+
+def test_best_candidate_is_chosen():
+    assert md.choose_model({"b": 0.7, "a": 0.7, "c": 0.6, "d": None}) == "a"
+    assert md.choose_model({"b": None, "a": None}) == "a"
+
+
+def test_rounds_follow_from_rows_set_aside(spark):
+    """The label is learned from ``flag`` on most rows; those set aside contradict it."""
+    rows = [(i, float(i % 2), float(i % 2 if i % 5 else 1 - i % 2)) for i in range(400)]
+    table = VectorAssembler(inputCols=["flag"], outputCol="features").transform(
+        spark.createDataFrame(rows, "id long, flag double, label double")
+    )
+    trees = GBTClassifier(maxIter=6, maxDepth=1, seed=5)
+    assert EarlyStopping(trees, F.col("id") % 5 == 0).fit(table).getNumTrees == 1
+    assert EarlyStopping(trees, F.col("id") % 5 == 1).fit(table).getNumTrees == 6
+    assert EarlyStopping(trees, F.lit(False)).fit(table).getNumTrees == 6
+
+
 def test_stages_save_and_load(spark, scratch):
     df = spark.createDataFrame([(1.0, "b"), (None, "a"), (3.0, None)], "x double, c string")
     filler = MeanFiller(inputCols=["x"]).fit(df)
