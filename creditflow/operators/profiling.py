@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, NumericType, StringType
@@ -151,43 +153,50 @@ def class_density(
     spaced grid points from min - cut*h to max + cut*h, where
     h = ``bandwidth_factor`` * sample standard deviation.
 
-    Equal values are counted once with their multiplicity, so the kernel is
-    evaluated per distinct value and grid point.  The per-(feature, class)
-    bandwidth and range are one tiny aggregate; the density sums are
-    combined map-side by (feature, class, point)."""
-    long = df.select(
-        F.when(q(target) == 0, F.lit(0)).otherwise(F.lit(1)).alias("class"),
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), nan_to_null(q(c).cast("double")).alias("v")) for c in features])).alias("p"),
-    ).select("p.feature", "class", "p.v").where(F.col("v").isNotNull())
-    grouped = long.groupBy("feature", "class", "v").agg(F.count(F.lit(1)).alias("w"))
-    params = (
-        long.groupBy("feature", "class")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("v").alias("lo"),
-            F.max("v").alias("hi"),
-            F.stddev_samp("v").alias("sd"),
-        )
-        .where(F.col("n") >= 2)
-        .select("feature", "class", "n", "lo", "hi", (F.lit(bandwidth_factor) * F.col("sd")).alias("h"))
-        .where(F.col("h") > 0)
-    )
-    # params has one row per feature and class: bounded by 2 * len(features).
-    with_params = grouped.join(F.broadcast(params), ["feature", "class"])
-    start = F.col("lo") - F.lit(cut) * F.col("h")
-    step = (F.col("hi") - F.col("lo") + F.lit(2 * cut) * F.col("h")) / F.lit(points - 1)
-    norm = F.lit(1.0 / math.sqrt(2 * math.pi))
-    kernel = with_params.select(
-        "feature", "class", "n", "w", "v", "h", start.alias("x0"), step.alias("dx"),
-        F.posexplode(F.array_repeat(F.lit(0), points)).alias("point_index", "_z"),
-    ).select(
-        "feature", "class", "point_index", "n",
-        (F.col("x0") + F.col("point_index") * F.col("dx")).alias("x"),
-        (F.col("w") * norm * F.exp(-0.5 * F.pow((F.col("x0") + F.col("point_index") * F.col("dx") - F.col("v")) / F.col("h"), 2)) / F.col("h")).alias("k"),
+    Ranges and bandwidths are one row per feature and class.  With them at
+    hand, each task adds its values to all grid points, so only ``points``
+    sums per feature, class and task are shuffled."""
+    values = [nan_to_null(q(c).cast("double")).alias(f"v{i}") for i, c in enumerate(features)]
+    wide = df.select(F.when(q(target) == 0, F.lit(0)).otherwise(F.lit(1)).alias("class"), *values)
+    aggs = [
+        one.alias(f"{name}{i}")
+        for i in range(len(features))
+        for name, one in (("n", F.count(f"v{i}")), ("lo", F.min(f"v{i}")), ("hi", F.max(f"v{i}")), ("sd", F.stddev_samp(f"v{i}")))
+    ]
+    curves = []
+    for row in wide.groupBy("class").agg(*aggs).collect():
+        for i, feature in enumerate(features):
+            h = bandwidth_factor * (row[f"sd{i}"] or 0.0)
+            if row[f"n{i}"] >= 2 and h > 0:
+                start, end = row[f"lo{i}"] - cut * h, row[f"hi{i}"] + cut * h
+                curves.append((i, feature, row["class"], start, (end - start) / (points - 1), h, row[f"n{i}"]))
+
+    def add_up(batches):
+        sums = np.zeros((len(curves), points))
+        for batch in batches:
+            classes = batch.column(0).to_numpy()
+            for at, (i, _, label, start, step, h, _) in enumerate(curves):
+                column = batch.column(1 + i).to_numpy(zero_copy_only=False).astype(float)[classes == label]
+                found, counts = np.unique(column[~np.isnan(column)], return_counts=True)
+                grid = start + step * np.arange(points)
+                sums[at] += counts @ np.exp(-0.5 * ((grid - found[:, None]) / h) ** 2)
+        if sums.any():
+            curve, point = np.indices(sums.shape, np.int32)
+            columns = [pa.array(curve.ravel()), pa.array(point.ravel()), pa.array(sums.ravel())]
+            yield pa.RecordBatch.from_arrays(columns, ["curve", "point_index", "total"])
+
+    names = "curve int, feature string, class int, x0 double, dx double, scale double"
+    known = [
+        (at, feature, label, start, step, n * h * math.sqrt(2 * math.pi))
+        for at, (_, feature, label, start, step, h, n) in enumerate(curves)
+    ]
+    # One row per feature and class.
+    described = F.broadcast(df.sparkSession.createDataFrame(known, names))
+    totals = wide.mapInArrow(add_up, "curve int, point_index int, total double").groupBy("curve", "point_index").agg(F.sum("total").alias("total"))
+    return totals.join(described, "curve").select(
+        "feature", "class", "point_index", (F.col("x0") + F.col("point_index") * F.col("dx")).alias("x"),
+        (F.col("total") / F.col("scale")).alias("density"),
     )
-    return kernel.groupBy("feature", "class", "point_index").agg(
-        F.first("x").alias("x"), (F.sum("k") / F.first("n")).alias("density")
-    ).select("feature", F.col("class").cast("int"), F.col("point_index").cast("int"), "x", "density")
 
 
 def feature_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
