@@ -38,10 +38,23 @@ def list_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     return literal_table(spark, [(n,) for n in names], schema)
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any quoted field of a CSV file goes on over a line break.
+
+    Such a field leaves its first line with an odd number of quotes, as quotes
+    within a field are doubled or escaped by a backslash; no other line has one."""
+    # A backslash escapes the character after it.
+    bare = F.regexp_replace("value", r"\\.", "")
+    return not spark.read.text(path, lineSep="\n").where(F.regexp_count(bare, F.lit('"')) % 2 == 1).isEmpty()
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """CSV with a header row.  With ``schema`` the columns are typed as
     declared (and matched by header name); without it types are inferred.
-    Empty fields read as null; quoted text keeps its spaces."""
+    Empty fields read as null; quoted text keeps its spaces.
+
+    Files are read in splits, by several tasks each, unless quoted text holds
+    line breaks; one pass over the lines tells."""
     reader = (
         spark.read.option("header", True)
         # An unquoted empty field is null and a quoted one ("") is empty
@@ -51,9 +64,8 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
-        # Quoted text may hold line breaks.  With the separator named, a
-        # carriage return inside quotes stays as it is.
-        .option("multiLine", True)
+        # With the separator named, a carriage return inside quotes stays as it is.
+        .option("multiLine", has_quoted_line_breaks(spark, path))
         .option("lineSep", "\n")
         .option("mode", "FAILFAST")
     )
@@ -119,6 +131,15 @@ def scan_json(spark: SparkSession, path: str, schema: StructType, form: str = "r
     raise ValueError(f"unknown JSON form {form!r}; use 'records' or 'columns'")
 
 
+def is_column_keyed(spark: SparkSession, path: str, schema: StructType) -> bool:
+    """Whether JSON files are in the column-keyed layout: one object whose
+    fields are objects, rather than an array of rows or one row."""
+    found = spark.read.option("multiLine", True).schema(
+        StructType([StructField(f.name, MapType(StringType(), StringType()), True) for f in schema.fields])
+    ).json(path)
+    return not found.where(F.coalesce(*[F.col(f"`{f.name}`") for f in schema.fields]).isNotNull()).isEmpty()
+
+
 def file_format(path: str) -> str:
     """The format named by a path's extension; fails on anything unsupported."""
     ext = os.path.splitext(path.rstrip("/"))[1].lstrip(".").lower()
@@ -132,7 +153,8 @@ def load_tables(
 ) -> dict[str, DataFrame]:
     """Load each listed file as its own table, named after the file without
     its extension and read by the reader its extension names.  Every path is
-    checked before any is read, so one unsupported file fails the whole load."""
+    checked before any is read, so one unsupported file fails the whole load.
+    JSON with a schema may have either layout; without one it must hold rows."""
     if not isinstance(paths, dict):
         paths = {os.path.splitext(os.path.basename(p.rstrip("/")))[0]: p for p in paths}
     formats = {name: file_format(p) for name, p in paths.items()}
@@ -144,8 +166,10 @@ def load_tables(
         if fmt == "csv":
             tables[name] = scan_csv(spark, p, schema)
         elif fmt == "json":
-            reader = spark.read.option("multiLine", True)
-            tables[name] = (reader.schema(schema) if schema is not None else reader).json(p)
+            if schema is None:
+                tables[name] = spark.read.option("multiLine", True).json(p)
+            else:
+                tables[name] = scan_json(spark, p, schema, "columns" if is_column_keyed(spark, p, schema) else "records")
         else:
             tables[name] = spark.read.parquet(p)
     return tables

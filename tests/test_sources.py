@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditflow.schemas import APPLICATION, BUREAU
 from creditflow.sources import files
@@ -26,6 +27,35 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     assert _rows(back) == _rows(df)
 
 
+def test_large_csv_is_read_in_splits_unless_text_holds_line_breaks(spark, scratch):
+    # Made-up text with quotes and backslashes, but no line breaks.
+    rows = [(i, f'say "{i}", \\ or "', float(i)) for i in range(4000)]
+    df = spark.createDataFrame(rows, "k long, t string, x double")
+    plain, broken = os.path.join(scratch, "plain"), os.path.join(scratch, "broken")
+    files.write_csv(df.coalesce(1), plain)
+    more = spark.createDataFrame([(-1, 'a "b\nc" d', 0.5)], df.schema)
+    files.write_csv(df.unionByName(more).coalesce(1), broken)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for path, splits, expected in ((plain, True, rows), (broken, False, [(-1, 'a "b\nc" d', 0.5), *rows])):
+            back = files.scan_csv(spark, path, schema=df.schema)
+            tasks = len({row.part for row in back.select(F.spark_partition_id().alias("part")).distinct().collect()})
+            assert (tasks > 1) == splits and _rows(back) == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_load_tables_reads_either_json_layout(spark, scratch):
+    texts = {"rows": '[{"k": 1, "v": "a"}, {"k": 2, "v": null}]', "columns": '{"k": {"0": 1, "1": 2}, "v": {"0": "a", "1": null}}'}
+    for name, text in texts.items():
+        with open(os.path.join(scratch, f"{name}.json"), "w") as out:
+            out.write(text)
+    schema = spark.createDataFrame([], "k long, v string").schema
+    tables = files.load_tables(spark, [os.path.join(scratch, f"{name}.json") for name in texts], dict.fromkeys(texts, schema))
+    assert _rows(tables["rows"]) == _rows(tables["columns"]) == [(1, "a"), (2, None)]
+
+
 def test_json_forms(spark, scratch):
     with open(os.path.join(scratch, "records.json"), "w") as fh:
         fh.write('[{"k": 1, "v": "a"}, {"k": 2, "v": null}]')
