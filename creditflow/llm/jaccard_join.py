@@ -16,8 +16,9 @@ distance to any pivot.
    shingle.  Small regions first compare profiles, counts of shingles by hash
    range, and fetch texts only for documents that may have a link there.
 4. A region too large for one task is dealt over blocks that all hold its
-   pivot.  What stays unconnected there goes through another round with the
-   next pivots.
+   pivot.  If it falls into several groups there, a second and last round
+   brings the documents outside the largest group together with all others,
+   part by part, one task for each two parts.
 """
 
 from __future__ import annotations
@@ -174,7 +175,8 @@ def possible_partners(described: DataFrame, percent: int) -> DataFrame:
 class Region:
     """Documents of one region, joined by distance around pivots."""
 
-    def __init__(self, ids: np.ndarray, sets: list[np.ndarray], percent: int):
+    def __init__(self, ids: np.ndarray, sets: list[np.ndarray], percent: int, groups: np.ndarray | None = None):
+        """``groups`` numbers what is connected already; by default, nothing is."""
         self.ids, self.percent, self.radius = ids, percent, 1 - percent / 100
         self.sizes = np.array([len(one) for one in sets])
         flat, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -183,7 +185,7 @@ class Region:
         self.counts = np.bincount(codes)
         self.starts = np.concatenate([[0], np.cumsum(self.counts)])
         self.mark = np.zeros(len(flat), bool)
-        self.component = np.arange(len(ids))
+        self.component = np.arange(len(ids)) if groups is None else np.unique(groups, return_inverse=True)[1]
         self.links: list[tuple[int, int]] = []
 
     def distances(self, pivot: int, others: np.ndarray) -> np.ndarray:
@@ -254,14 +256,17 @@ def linkable_members(percent: int):
 
     def run(batches):
         for (pivot, block), members in blocks_of(batches):
-            members = [(doc_id, size, np.frombuffer(counts, np.uint8).astype(np.int64)) for _, _, doc_id, size, counts in members]
-            kept = set()
-            for (a, *one), (b, *other) in combinations(members, 2):
-                if a != b and not {a, b} <= kept and may_link(*one, *other, percent):
+            groups, profiles, kept = {}, [], set()
+            for _, _, doc_id, group, size, counts in members:
+                groups[doc_id] = group
+                profiles.append((doc_id, size, np.frombuffer(counts, np.uint8).astype(np.int64)))
+            for (a, *one), (b, *other) in combinations(profiles, 2):
+                if groups[a] != groups[b] and not {a, b} <= kept and may_link(*one, *other, percent):
                     kept |= {a, b}
             if kept:
-                columns = [pa.array([pivot] * len(kept), pa.int64()), pa.array([block] * len(kept), pa.int32()), pa.array(sorted(kept), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["pivot", "block", "doc_id"])
+                kept = sorted(kept)
+                columns = [pa.array(column, pa.int64()) for column in ([pivot] * len(kept), [block] * len(kept), kept, map(groups.get, kept))]
+                yield pa.RecordBatch.from_arrays(columns, ["pivot", "block", "doc_id", "grouped"])
 
     return run
 
@@ -271,8 +276,9 @@ def region_links(percent: int):
 
     def run(batches):
         for _, members in blocks_of(batches):
-            texts = {doc_id: text for _, _, doc_id, text in members}
-            region = Region(np.array(list(texts)), [shingle_set(text) for text in texts.values()], percent)
+            texts = {doc_id: (text, group) for _, _, doc_id, text, group in members}
+            sets = [shingle_set(text) for text, _ in texts.values()]
+            region = Region(np.array(list(texts)), sets, percent, np.array([group for _, group in texts.values()]))
             region.join(np.arange(len(texts)))
             if region.links:
                 ends = [pa.array(end, pa.int64()) for end in zip(*region.links)]
@@ -281,65 +287,94 @@ def region_links(percent: int):
     return run
 
 
+def compare_blocks(documents: DataFrame, profiles: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between documents dealt to the same block of a region.
+
+    ``dealt`` has ``pivot, block, doc_id, grouped, members``: the group that a
+    document is known to belong to, and the size of its region."""
+    dealt = stored(dealt, "dealt-members")
+    small = F.col("members") <= PROFILED_MEMBERS
+    linkable = (
+        profiles.join(hinted(dealt.where(small)), "doc_id")
+        .select("pivot", "block", "doc_id", "grouped", "n_shingles", "profile")
+        .repartition("pivot", "block")
+        .sortWithinPartitions("pivot", "block")
+        .mapInArrow(linkable_members(percent), "pivot long, block long, doc_id long, grouped long")
+        .unionByName(dealt.where(~small).select("pivot", "block", "doc_id", "grouped"))
+    )
+    return (
+        documents.select("doc_id", "text").join(hinted(stored(linkable, "linkable-members")), "doc_id")
+        .select("pivot", "block", "doc_id", "text", "grouped")
+        .repartition("pivot", "block")
+        .sortWithinPartitions("pivot", "block")
+        .mapInArrow(region_links(percent), "a long, b long")
+    )
+
+
+def deal_to_pairs(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Deals each region (``pivot, doc_id, n_shingles, grouped``) so that any two
+    documents of different groups meet in a block.
+
+    The largest group and the others are cut into parts of half a block.  Every
+    two parts get a block, but for two of the largest group: it is connected."""
+    weights = members.groupBy("pivot", "grouped").agg(F.sum("n_shingles").alias("weight"), F.count(F.lit(1)).alias("size"))
+    half = block_shingles / 2
+    regions = (
+        weights.groupBy("pivot")
+        .agg(
+            F.max_by("grouped", F.struct("weight", "grouped")).alias("main"),
+            F.max("weight").alias("main_weight"),
+            F.sum("weight").alias("weight"),
+            F.sum("size").alias("members"),
+            F.count(F.lit(1)).alias("groups"),
+        )
+        .where("groups > 1")
+        .selectExpr(
+            "pivot", "main", "members",
+            f"bigint(ceil(main_weight / {half})) AS main_parts",
+            f"bigint(ceil((weight - main_weight) / {half})) AS other_parts",
+        )
+    )
+    in_main = "grouped = main"
+    dealt = members.join(regions, "pivot").withColumn(
+        "part", F.expr(f"pmod(xxhash64(doc_id), if({in_main}, main_parts, other_parts)) + if({in_main}, 0L, main_parts)")
+    )
+    first = f"if({in_main}, main_parts, 0L)"
+    partners = f"filter(sequence({first}, main_parts + other_parts - 1), other -> other <> part)"
+    block = f"transform({partners}, other -> least(part, other) * (main_parts + other_parts) + greatest(part, other))"
+    return dealt.select("pivot", F.explode(F.expr(block)).alias("block"), "doc_id", "grouped", "members")
+
+
 def find_links(documents: DataFrame, profiles: DataFrame, candidates: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """Links that connect what is connected, among ``candidates``
     (``shingle, doc_id, n_shingles``); returns ``node, component``.
 
-    ``profiles`` (``doc_id, n_shingles, profile``) has every candidate."""
-    spark = documents.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
-    groups = None
-    while True:
-        pivots = candidates.groupBy("shingle").agg(F.min("doc_id").alias("pivot"))
-        if groups is not None:
-            known = candidates.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            pivots = (
-                known.withColumn("component", F.coalesce("component", "doc_id"))
-                .groupBy("shingle")
-                .agg(F.min("doc_id").alias("pivot"), F.min("component").alias("first"), F.max("component").alias("last"))
-                .where("first < last")
-                .drop("first", "last")
-            )
-        placed = stored(candidates.join(pivots, "shingle"), "regions")
-        regions = stored(placed.select("pivot", "doc_id", "n_shingles").distinct(), "region-members")
-        blocks = stored(
-            regions.groupBy("pivot")
-            .agg(F.sum("n_shingles").alias("weight"), F.count(F.lit(1)).alias("members"))
-            .where("members > 1")
-            .selectExpr("pivot", "members", f"int(greatest(1, ceil(weight / {block_shingles}))) as blocks"),
-            "region-blocks",
-        )
-        dealt = regions.join(blocks, "pivot").select(
-            "pivot",
-            "members",
-            "doc_id",
-            F.explode(
-                F.expr("if(doc_id = pivot, sequence(0, blocks - 1), array(int(pmod(xxhash64(doc_id), blocks))))")
-            ).alias("block"),
-        )
-        dealt = stored(dealt, "dealt-members")
-        small = F.col("members") <= PROFILED_MEMBERS
-        linkable = (
-            profiles.join(hinted(dealt.where(small)), "doc_id")
-            .select("pivot", "block", "doc_id", "n_shingles", "profile")
-            .repartition("pivot", "block")
-            .sortWithinPartitions("pivot", "block")
-            .mapInArrow(linkable_members(percent), "pivot long, block int, doc_id long")
-            .unionByName(dealt.where(~small).select("pivot", "block", "doc_id"))
-        )
-        found = (
-            documents.select("doc_id", "text").join(hinted(stored(linkable, "linkable-members")), "doc_id")
-            .select("pivot", "block", "doc_id", "text")
-            .repartition("pivot", "block")
-            .sortWithinPartitions("pivot", "block")
-            .mapInArrow(region_links(percent), "a long, b long")
-        )
-        links = stored(links.unionByName(found), "links")
-        groups = connected_components(links)
-        split = blocks.where("blocks > 1").select("pivot")
-        if split.isEmpty():
-            return groups
-        candidates = placed.join(split, "pivot").where("doc_id <> pivot").select("shingle", "doc_id", "n_shingles")
+    ``profiles`` (``doc_id, n_shingles, profile``) has every candidate.  There
+    are two rounds at most, however many documents a region holds."""
+    pivots = candidates.groupBy("shingle").agg(F.min("doc_id").alias("pivot"))
+    regions = stored(candidates.join(pivots, "shingle").select("pivot", "doc_id", "n_shingles").distinct(), "region-members")
+    blocks = stored(
+        regions.groupBy("pivot")
+        .agg(F.sum("n_shingles").alias("weight"), F.count(F.lit(1)).alias("members"))
+        .where("members > 1")
+        .selectExpr("pivot", "members", f"int(greatest(1, ceil(weight / {block_shingles}))) as blocks"),
+        "region-blocks",
+    )
+    own_block = "if(doc_id = pivot, sequence(0L, blocks - 1L), array(pmod(xxhash64(doc_id), bigint(blocks))))"
+    dealt = regions.join(blocks, "pivot").select(
+        "pivot", F.explode(F.expr(own_block)).alias("block"), "doc_id", F.col("doc_id").alias("grouped"), "members"
+    )
+    links = stored(compare_blocks(documents, profiles, dealt, percent), "links")
+    groups = connected_components(links)
+    split = blocks.where("blocks > 1").select("pivot")
+    if split.isEmpty():
+        return groups
+    members = (
+        regions.join(split, "pivot").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("pivot", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("grouped"))
+    )
+    more = compare_blocks(documents, profiles, deal_to_pairs(stored(members, "split-regions"), block_shingles), percent)
+    return connected_components(stored(links.unionByName(more), "links"))
 
 
 def group_near_copies(

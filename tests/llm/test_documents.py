@@ -124,6 +124,18 @@ def test_near_copies_are_grouped_exactly(spark, texts, block):
     assert {tuple(r) for r in found.collect()} == plain_groups(texts)
 
 
+def test_a_large_region_takes_two_rounds(spark, monkeypatch):
+    """Pages of one template, most of them too different to link, in blocks that hold a few each."""
+    template, pick = prose(300, 60).split(), random.Random(8)
+    own = [[f"w{page}x{at}" for at in range(pick.choice([8, 14, 20]))] for page in range(40)]
+    pages = [" ".join(template + words) for words in own] + [" ".join(template + own[7][:-1]), " ".join(template + own[30][2:])]
+    rounds, compare = [], jaccard_join.compare_blocks
+    monkeypatch.setattr(jaccard_join, "compare_blocks", lambda *given: rounds.append(1) or compare(*given))
+    found = jaccard_join.group_near_copies(table(spark, pages), block_shingles=300)
+    assert {tuple(r) for r in found.collect()} == plain_groups(pages)
+    assert len(rounds) == 2
+
+
 def test_region_join_is_exact_where_cells_overlap():
     import numpy as np
 
