@@ -2,8 +2,10 @@
 
 A change inserts, deletes or revises a document.  It turns into signed counts:
 plus the tokens of the new text, minus those of the old one.  A batch of
-changes is committed as its sums, under the batch's name.  Totals are the sum
-over batches; a batch committed again, say after a failure, counts once.
+changes is committed as its sums, under the batch's name: first the sums are
+written, then a note that they are complete.  Totals are the sum over batches.
+Attempts that died half-way have no note and never count; a batch committed
+again counts once.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditflow.llm.common import read_documents
 from creditflow.sources.workspace import run_folder
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,18 +58,21 @@ def signed_counts(changes: DataFrame, ranks_file: str) -> DataFrame:
 
 def commit_batch(counts: DataFrame, store: str, batch: str) -> None:
     """Add a batch's sums to the store.  Nothing is ever overwritten."""
+    attempt = uuid.uuid4().hex
     (
         counts.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-        .withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)})
-        .write.mode("append").parquet(store)
+        .withColumns({"batch": F.lit(batch), "attempt": F.lit(attempt)})
+        .write.mode("append").parquet(f"{store}/sums")
     )
+    complete = counts.sparkSession.range(1).select(F.lit(batch).alias("batch"), F.lit(attempt).alias("attempt"))
+    complete.write.mode("append").parquet(f"{store}/complete")
 
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer.  Of several
-    attempts at a batch, one counts."""
-    sums = spark.read.parquet(store)
-    valid = sums.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    complete attempts at a batch, one counts.  The store needs at least one."""
+    sums = spark.read.parquet(f"{store}/sums")
+    valid = spark.read.parquet(f"{store}/complete").groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return (
         sums.join(valid, ["batch", "attempt"]).groupBy(*KEYS)
         .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
@@ -76,11 +80,11 @@ def totals(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
-def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Load all documents into a new store as one batch of inserts and return its totals."""
+def totals_after(batches: list[tuple[str, DataFrame]], tokenizer_dir: str | None = None) -> DataFrame:
+    """Commit named batches of changes to a new store, in order, and return its totals."""
     ranks_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    missing = {name: F.lit(None).cast("string") for name in ("old_source", "old_lang", "old_text")}
-    changes = read_documents(spark, data_dir).select("source", "lang", "text", F.lit("insert").alias("kind")).withColumns(missing)
+    spark = batches[0][1].sparkSession
     store = run_folder(spark, "token-rollup")
-    commit_batch(signed_counts(changes, ranks_file), store, "initial load")
+    for name, changes in batches:
+        commit_batch(signed_counts(changes, ranks_file), store, name)
     return totals(spark, store)

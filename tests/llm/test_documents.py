@@ -7,6 +7,8 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from creditflow.llm import (
     backoff_scores,
@@ -328,6 +330,21 @@ def test_token_totals_follow_changes(spark, scratch):
         token_rollup.commit_batch(token_rollup.signed_counts(spark.createDataFrame(rows, schema), ranks), store, batch)
     found = {(r.source, r.lang): (r.documents, r.tokens) for r in token_rollup.totals(spark, store).collect()}
     assert found == {("a", "en"): (1, 0), (None, "en"): (1, 0), ("b", "en"): (1, 2)}
+    # An attempt that died before its note was written, under the smallest of all names.
+    half = spark.read.parquet(f"{store}/sums").limit(1).withColumns({"batch": F.lit("2"), "attempt": F.lit("0")})
+    half.write.mode("append").parquet(f"{store}/sums")
+    assert {(r.source, r.lang): (r.documents, r.tokens) for r in token_rollup.totals(spark, store).collect()} == found
+
+
+def test_totals_of_long_and_repeated_texts(spark):
+    texts = [*ODD, ODD[6], ODD[6]]
+    inserts = table(spark, texts).select("source", "lang", "text", F.lit("insert").alias("kind")).withColumns(
+        {name: F.lit(None).cast("string") for name in ("old_source", "old_lang", "old_text")}
+    )
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokens = sum(len(tokenizer.encode(text or "").ids) for text in texts)
+    assert [(r.documents, r.tokens) for r in token_rollup.totals_after([("all", inserts)]).collect()] == [(len(texts), tokens)]
+    assert token_rollup.totals_after([("none", inserts.limit(0))]).count() == 0
 
 
 def test_empty_tables(spark):
