@@ -1,8 +1,8 @@
 """``pyspark.ml`` stages for learned preprocessing.
 
-Each estimator learns a small state in one aggregate (means, deviations,
-a sorted vocabulary, class counts) and its model applies that state as
-column expressions.  All of them save and load with the rest of a
+Most estimators learn a small state in one aggregate (means, deviations,
+class counts) and their models apply it as column expressions.  Ordinal codes
+are a table, as there may be many.  All of them save and load with the rest of a
 ``Pipeline`` through the default params writer and reader.
 """
 
@@ -12,12 +12,21 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasLabelCol, HasOutputCol, HasOutputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditflow.functions.expressions import flag, nan_to_null
 from creditflow.operators.columns import q
+from creditflow.operators.encoding import apply_dictionary, vocabulary
+from creditflow.operators.ranking import numbered
 
 
 class _HasFillValues(Params):
@@ -58,18 +67,20 @@ class MeanFillerModel(Model, HasInputCols, HasOutputCols, _HasFillValues, Defaul
         )
 
 
-class _HasLabels(Params):
-    labels = Param(Params._dummy(), "labels", "fitted vocabulary in code order", TypeConverters.toListString)
+class _HasHandling(Params):
     handleInvalid = Param(
         Params._dummy(), "handleInvalid", "'error' fails on unseen values, 'keep' encodes them as missing",
         TypeConverters.toString,
     )
 
 
-class OrdinalEncoder(Estimator, HasInputCol, HasOutputCol, _HasLabels, DefaultParamsReadable, DefaultParamsWritable):
+class OrdinalEncoder(Estimator, HasInputCol, HasOutputCol, _HasHandling, DefaultParamsReadable, DefaultParamsWritable):
     """Integer codes in sorted value order: the 0-based position of each
     value in the binary-sorted list of distinct non-null values; null stays
-    null."""
+    null.
+
+    The fitted codes are a stored table (``label, code``), however many values
+    there are; it is joined to encode, and saved beside the model's settings."""
 
     @keyword_only
     def __init__(self, *, inputCol=None, outputCol=None, handleInvalid="error"):
@@ -78,35 +89,69 @@ class OrdinalEncoder(Estimator, HasInputCol, HasOutputCol, _HasLabels, DefaultPa
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "OrdinalEncoderModel":
-        from creditflow.operators.encoding import vocabulary
-
-        labels = vocabulary(dataset, self.getInputCol())
-        out = self.getOutputCol() if self.isSet(self.outputCol) else self.getInputCol()
-        return OrdinalEncoderModel(
-            inputCol=self.getInputCol(), outputCol=out, labels=labels,
+        labels = dataset.select(q(self.getInputCol()).cast("string").alias("label")).where("label is not null").distinct()
+        model = OrdinalEncoderModel(
+            inputCol=self.getInputCol(),
+            outputCol=self.getOutputCol() if self.isSet(self.outputCol) else self.getInputCol(),
             handleInvalid=self.getOrDefault(self.handleInvalid),
         )
+        model.codes = numbered(labels, "label", name="code")
+        return model
 
 
-class OrdinalEncoderModel(Model, HasInputCol, HasOutputCol, _HasLabels, DefaultParamsReadable, DefaultParamsWritable):
+class OrdinalEncoderModel(Model, HasInputCol, HasOutputCol, _HasHandling, MLReadable, MLWritable):
+    codes: DataFrame
+
     @keyword_only
-    def __init__(self, *, inputCol=None, outputCol=None, labels=None, handleInvalid="error"):
+    def __init__(self, *, inputCol=None, outputCol=None, handleInvalid="error"):
         super().__init__()
         self._setDefault(handleInvalid="error")
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        from creditflow.operators.encoding import text_array
-
-        c = q(self.getInputCol())
-        codes = dataset.sparkSession.range(1).select(
-            F.posexplode(text_array(self.getOrDefault(self.labels))).alias("__code", "__label")
+        name = self.getInputCol()
+        strict = self.getOrDefault(self.handleInvalid) == "error"
+        coded = apply_dictionary(
+            dataset, name, self.codes, "label", "code", output="__code", null_code=None, unseen_code=UNSEEN if strict else None
         )
-        code = F.when(c.isNull(), F.lit(None).cast("int")).when(F.col("__code").isNotNull(), F.col("__code"))
-        if self.getOrDefault(self.handleInvalid) == "error":
-            code = code.otherwise(F.raise_error(F.concat(F.lit("unseen category: "), c)).cast("int"))
-        joined = dataset.join(F.broadcast(codes), c == F.col("__label"), "left")
-        return joined.withColumn(self.getOutputCol(), code).drop("__code", "__label")
+        code = q("__code")
+        if strict:
+            unseen = F.raise_error(F.concat(F.lit("unseen category: "), q(name)))
+            code = F.when(code == UNSEEN, unseen.cast("long")).otherwise(code)
+        return coded.withColumn(self.getOutputCol(), code.cast("int")).drop("__code")
+
+    def copy(self, extra=None) -> "OrdinalEncoderModel":
+        copied = super().copy(extra)
+        copied.codes = self.codes
+        return copied
+
+    def write(self) -> "_EncoderWriter":
+        return _EncoderWriter(self)
+
+    @classmethod
+    def read(cls) -> "_EncoderReader":
+        return _EncoderReader(cls)
+
+
+#: Marks a value that fitting never saw.
+UNSEEN = -2
+
+
+class _EncoderWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.codes.write.parquet(f"{path}/codes")
+
+
+class _EncoderReader(DefaultParamsReader):
+    def load(self, path: str) -> OrdinalEncoderModel:
+        model = super().load(path)
+        model.codes = self.sparkSession.read.schema("label string, code long").parquet(f"{path}/codes")
+        return model
+
+
+class _HasLabels(_HasHandling):
+    labels = Param(Params._dummy(), "labels", "fitted vocabulary in code order", TypeConverters.toListString)
 
 
 class VocabularyOneHot(Estimator, HasInputCol, _HasLabels, DefaultParamsReadable, DefaultParamsWritable):
@@ -121,8 +166,6 @@ class VocabularyOneHot(Estimator, HasInputCol, _HasLabels, DefaultParamsReadable
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "VocabularyOneHotModel":
-        from creditflow.operators.encoding import vocabulary
-
         return VocabularyOneHotModel(
             inputCol=self.getInputCol(), labels=vocabulary(dataset, self.getInputCol()),
             handleInvalid=self.getOrDefault(self.handleInvalid),

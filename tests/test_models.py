@@ -5,13 +5,14 @@ requests as the batch job does."""
 import math
 import os
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from creditflow.operators.sampling import key_bucket
-from creditflow.operators.stages import EarlyStopping, MeanFiller, MeanFillerModel, OrdinalEncoder, Standardizer
+from creditflow.operators.stages import EarlyStopping, MeanFiller, MeanFillerModel, OrdinalEncoder, OrdinalEncoderModel, Standardizer
 from creditflow.plans import modeling as md
 
 
@@ -80,6 +81,15 @@ def test_stages_save_and_load(spark, scratch):
     assert [r.x for r in MeanFillerModel.load(os.path.join(scratch, "filler")).transform(df).collect()] == [1.0, 2.0, 3.0]
     codes = OrdinalEncoder(inputCol="c", outputCol="code").fit(df).transform(df)
     assert [r.code for r in codes.collect()] == [1, 0, None]
+    encoder = OrdinalEncoder(inputCol="c", outputCol="code").fit(df)
+    encoder.save(os.path.join(scratch, "encoder"))
+    loaded = OrdinalEncoderModel.load(os.path.join(scratch, "encoder"))
+    assert [r.code for r in loaded.transform(df).collect()] == [1, 0, None]
+    new = spark.createDataFrame([("b",), ("new",)], "c string")
+    with pytest.raises(Exception, match="unseen category: new"):
+        loaded.transform(new).collect()
+    lenient = OrdinalEncoder(inputCol="c", handleInvalid="keep").fit(df)
+    assert [r.c for r in lenient.transform(new).collect()] == [1, None]
     scaled = Standardizer(inputCols=["x"]).fit(df).transform(df)
     vals = [r.x for r in scaled.collect()]
     assert math.isclose(sum(vals), 0.0, abs_tol=1e-12)
