@@ -5,7 +5,7 @@
     python -m creditflow --list
 
 ``<job>`` is a function name in ``creditflow.jobs.features``, ``tables``,
-``requests``, ``models``, ``scoring`` or ``reports``.
+``requests``, ``models``, ``scoring``, ``reports`` or ``history``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import argparse
 import importlib
 import inspect
 
-MODULES = ["features", "tables", "requests", "models", "scoring", "reports"]
+MODULES = ["features", "tables", "requests", "models", "scoring", "reports", "history"]
 
 
 def available_jobs() -> dict:

@@ -175,6 +175,38 @@ def _one_hot_contains_sql() -> str:
 ONE_HOT_CONTAINS_SQL = _one_hot_contains_sql()
 
 
+def _category_indicators() -> dict[str, dict[str, str]]:
+    """Per category field of a request, its indicators as written and their values."""
+    exact = {"NAME_INCOME_TYPE": [*INCOME_TYPES, "nan"], "OCCUPATION_TYPE": [*OCCUPATION_TYPES, "nan"]}
+    indicators = {field: {f"{field}_{v}": v for v in values} for field, values in exact.items()}
+    for field, names in CONTAINS_FIELDS.items():
+        indicators[field] = {name: name.removeprefix(f"{field}_").removesuffix("_mean") for name in names}
+    return indicators
+
+
+CATEGORY_INDICATORS = _category_indicators()
+
+
+def category_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model indicators that each category text in accepted requests sets, by exact and by substring matching."""
+    return rq.category_matches(_accepted(spark, data_dir), CATEGORY_INDICATORS)
+
+
+def _category_match_sql() -> str:
+    texts = " UNION ALL ".join(f"SELECT '{field}' AS field, {field} AS text FROM p WHERE reject_reason IS NULL" for field in CATEGORY_INDICATORS)
+    known = ", ".join(f"('{field}', '{name}', '{value}')" for field, names in CATEGORY_INDICATORS.items() for name, value in names.items())
+    return f"""
+WITH p AS ({PARSE_REQUESTS_SQL}), t AS (SELECT field, text, count(*) AS requests FROM ({texts}) GROUP BY ALL),
+i(field, name, value) AS (VALUES {known})
+SELECT t.field, t.text, t.requests, max(i.name) FILTER (WHERE i.value = t.text) AS exact_match,
+       coalesce(list(i.name ORDER BY i.name) FILTER (WHERE contains(i.name, t.text)), []) AS substring_matches
+FROM t JOIN i ON t.field = i.field GROUP BY ALL
+"""
+
+
+CATEGORY_MATCH_REPORT_SQL = _category_match_sql()
+
+
 def lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Organisation text of accepted requests swapped for its dictionary
     code; null for text the dictionary lacks."""

@@ -455,6 +455,20 @@ def _data_quality_report_sql() -> str:
 
 DATA_QUALITY_REPORT_SQL = _data_quality_report_sql()
 
+PROFILE_METRICS = ["nulls", "null_tokens", "distinct_values", "null_percent"]
+
+
+def sort_by_metric(spark: SparkSession, data_dir: str, metrics: list[str] = PROFILE_METRICS) -> DataFrame:
+    """Columns of the five raw tables, ranked by each chosen measure of their profile."""
+    return profiling.sort_by_metric(data_quality_report(spark, data_dir), metrics, ["table_name", "column_name"])
+
+
+SORT_BY_METRIC_SQL = f"WITH p AS ({DATA_QUALITY_REPORT_SQL}), m AS (" + " UNION ALL ".join(
+    f"SELECT '{metric}' AS metric, table_name, column_name, CAST({metric} AS DOUBLE) AS value FROM p" for metric in PROFILE_METRICS
+) + """)
+SELECT *, CAST(row_number() OVER (PARTITION BY metric ORDER BY value DESC NULLS LAST, table_name, column_name) AS INTEGER) AS rank FROM m
+"""
+
 CORRELATION_COLUMNS = [
     "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE", "EXT_SOURCE_2", "EXT_SOURCE_3",
     "DAYS_BIRTH", "TARGET",

@@ -140,6 +140,17 @@ def data_quality_report(tables: dict[str, DataFrame], tokens: Sequence[str] = NU
     return out
 
 
+def sort_by_metric(profile: DataFrame, metrics: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The rows of a column profile, ranked from 1 by each of ``metrics``,
+    largest first: ``metric``, the columns ``by`` that name a row, ``value``
+    and ``rank``.  Missing values come last; ties follow ``by``."""
+    values = profile.select(*by, *[q(m).cast("double").alias(m) for m in metrics])
+    long = values.unpivot(list(by), list(metrics), "metric", "value")
+    # A profile has one row per column of the profiled tables.
+    w = Window.partitionBy("metric").orderBy(F.desc_nulls_last("value"), *by)
+    return long.select("metric", *by, "value", F.row_number().over(w).cast("int").alias("rank"))
+
+
 def class_density(
     df: DataFrame,
     features: Sequence[str],

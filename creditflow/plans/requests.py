@@ -157,3 +157,24 @@ def reject_report(parsed: DataFrame) -> DataFrame:
     # The window runs over the (channel, outcome) counts, a handful of rows
     # per channel.
     return per.select("channel", "outcome", "requests", share.alias("share"))
+
+
+def category_matches(requests: DataFrame, indicators: dict[str, dict[str, str]]) -> DataFrame:
+    """Which model indicators each category text sets, per ``field, text``.
+
+    ``indicators`` maps a field to its indicators, as indicator name to category
+    value.  ``exact_match`` is the indicator whose value equals the text, null
+    if there is none; ``substring_matches`` are all indicators of the field
+    whose name contains the text, sorted.  ``requests`` are accepted, typed ones."""
+    counted = requests.unpivot([], list(indicators), "field", "text").groupBy("field", "text").agg(F.count(F.lit(1)).alias("requests"))
+    known = F.create_map(*[
+        part for field, names in indicators.items()
+        for part in (F.lit(field), F.array(*[F.struct(F.lit(n).alias("name"), F.lit(v).alias("value")) for n, v in sorted(names.items())]))
+    ])
+    own = F.element_at(known, F.col("field"))
+    matching = lambda test: F.transform(F.filter(own, test), lambda one: one["name"])
+    return counted.select(
+        "field", "text", "requests",
+        F.get(matching(lambda one: one["value"] == F.col("text")), F.lit(0)).alias("exact_match"),
+        matching(lambda one: one["name"].contains(F.col("text"))).alias("substring_matches"),
+    )

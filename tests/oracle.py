@@ -16,6 +16,7 @@ _DUCK_TYPES = {
     "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
     "BOOLEAN": "boolean", "TIMESTAMP WITH TIME ZONE": "timestamp", "TIMESTAMP": "timestamp",
     "SMALLINT": "smallint", "TINYINT": "tinyint", "FLOAT": "float", "DATE": "date",
+    "VARCHAR[]": "array<string>",
 }
 
 

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from creditflow.jobs import features as jf
+from creditflow.jobs import history as hj
 from creditflow.jobs import models as jm
 from creditflow.jobs import reports as rj
 from creditflow.jobs import requests as jr
@@ -80,6 +81,11 @@ CASES = {
     "one_hot": (jm.one_hot, jm.ONE_HOT_SQL),
     "link_integrity_report": (rj.link_integrity_report, rj.LINK_INTEGRITY_REPORT_SQL),
     "request_drift_report": (rj.request_drift_report, rj.REQUEST_DRIFT_REPORT_SQL),
+    "history_default_report": (hj.history_default_report, hj.HISTORY_DEFAULT_REPORT_SQL),
+    "time_delta_report": (hj.time_delta_report, hj.TIME_DELTA_REPORT_SQL),
+    "risk_factor_report": (hj.risk_factor_report, hj.RISK_FACTOR_REPORT_SQL),
+    "sort_by_metric": (jt.sort_by_metric, jt.SORT_BY_METRIC_SQL),
+    "category_match_report": (jr.category_match_report, jr.CATEGORY_MATCH_REPORT_SQL),
     "join_before_after": (jm.join_before_after, jm.JOIN_BEFORE_AFTER_SQL),
 }
 
