@@ -71,6 +71,60 @@ def test_line_metrics(spark, texts):
     assert rows[len(texts) + 1].removed_share == 1 and rows[0].clean_text is None
 
 
+PROSE = {
+    "en": "The river rose in the night, and by morning the lower road was gone. Nobody had seen water so high since the old bridge fell.",
+    "fr": "La rivière a monté pendant la nuit, et au matin la route basse avait disparu. Personne n'avait vu l'eau si haute depuis des années.",
+    "es": "El río creció durante la noche, y por la mañana el camino bajo había desaparecido. Nadie había visto el agua tan alta en muchos años.",
+    "de": "Der Fluss stieg in der Nacht, und am Morgen war die untere Straße verschwunden. Niemand hatte das Wasser je so hoch gesehen.",
+}
+
+
+@pytest.mark.parametrize("language", PROSE)
+def test_prose_keeps_its_lines(language):
+    prose = PROSE[language]
+    wrapped = "\n".join(re.findall(r".{1,38}(?:\s|$)", prose))
+    headed = f"{prose[:20].title()}\n\n{prose}\nAll ends here.\nA text may be cut off in the middle of its very last line, as"
+    for text in (prose, headed, wrapped, wrapped.replace("\n", " \n\n"), prose.replace(".", "。")):
+        metrics, clean = line_quality.judge(text)
+        assert clean == text and metrics[-1] and metrics[5] == 0
+
+
+MENU = "Home News About Contact Login Register Shop Cart Help Imprint Jobs Press Blog Events Maps Photos Videos Forum Terms Search Archive Top"
+
+
+@pytest.mark.parametrize(
+    "failing",
+    [
+        MENU.replace(" ", "\n"),
+        "Home | News | About | Contact",
+        "BUY THIS WATCH NOW AND SAVE big",
+        "cheap " * 9,
+        " ".join(f"keyword{number}" for number in range(50)),
+        "The committee then went on to discuss the new plans for the harbour and",
+        "© 2019 Example Press.",
+        "Nous utilisons des traceurs. Ce site utilise des cookies pour mesurer son audience.",
+        "Todos los derechos reservados",
+        "Lesen Sie unsere Datenschutzerklärung.",
+        "This file is licensed under the terms that follow, " + "and under no others, " * 40 + "as agreed.",
+    ],
+)
+def test_each_rule_removes_its_lines(failing):
+    before, after = PROSE["en"], "Nobody was hurt, but it took until the spring to build a new road."
+    metrics, clean = line_quality.judge("\n".join([before, failing, after]))
+    assert clean == f"{before}\n{after}"
+    assert metrics[5] > 0
+
+
+def test_a_menu_alone_is_rejected():
+    metrics, clean = line_quality.judge(MENU.replace(" ", "\n"))
+    assert not metrics[6] and not metrics[7] and clean == ""
+
+
+def test_a_phrase_inside_a_long_paragraph_stays():
+    text = f"{PROSE['en']} The privacy policy was drawn up in haste. {PROSE['en'][::-1]}"
+    assert line_quality.judge(text)[1] == text
+
+
 def test_rejected_documents_go_and_columns_stay(spark, texts):
     documents = table(spark, texts)
     kept = line_quality.keep_clean_documents(documents)
