@@ -235,11 +235,32 @@ def test_benchmark_windows_are_found_word_by_word(spark, texts):
     assert found[9].n_hit > 10 and found[3].n_hit == 1
 
 
-def test_proximity_matches_allow_words_between(spark):
-    documents = table(spark, ["alpha beta gamma", "alpha then beta gamma", "beta gamma"])
-    phrases = spark.createDataFrame([(["alpha", "beta"],)], "terms array<string>")
-    near = lambda slack: {r.doc_id for r in phrase_index.possible_starts(documents, phrases, slack).collect()}
-    assert near(0) == {0} and near(1) == {0, 1}
+@pytest.mark.parametrize("slack", [1, 2, 4])
+def test_proximity_matches_allow_words_between(spark, slack):
+    pick = random.Random(slack)
+    phrases = {str(n): [pick.choice("abcdefgh") + pick.choice("xy") for _ in range(5)] for n in range(8)}
+    texts = [None, "", *[" ".join(phrase) for phrase in phrases.values()]]
+    for _ in range(60):
+        words = list(phrases[pick.choice(list(phrases))])
+        for _ in range(pick.randint(1, 6)):
+            words.insert(pick.randint(0, len(words)), pick.choice(["other", *words]))
+        texts.append(" ".join(words))
+    benchmark = spark.createDataFrame([(item, " ".join(phrase)) for item, phrase in phrases.items()], "item_id string, text string")
+    found = {r.doc_id: r for r in phrase_index.benchmark_matches(table(spark, texts), benchmark, slack=slack).collect()}
+
+    def in_order(phrase, words):
+        rest = iter(words)
+        return all(term in rest for term in phrase)
+
+    near_ones = 0
+    for number, text in enumerate(texts):
+        words = (text or "").split()
+        holds = lambda phrase, size: any(in_order(phrase, words[at : at + size]) for at in range(len(words)))
+        exact = {item for item, phrase in phrases.items() if holds(phrase, len(phrase))}
+        near = {item for item, phrase in phrases.items() if holds(phrase, len(phrase) + slack)} - exact
+        assert (found[number]["items"], found[number].near_items) == (sorted(exact), sorted(near))
+        near_ones += len(near)
+    assert near_ones
 
 
 def test_mix_meets_targets(spark):
