@@ -1,6 +1,6 @@
 """``pyspark.ml`` stages for learned preprocessing.
 
-Most estimators learn a small state in one aggregate (means, deviations,
+Most estimators learn a small state in one pass (means, deviations,
 class counts) and their models apply it as column expressions.  Ordinal codes
 are a table, as there may be many.  All of them save and load with the rest of a
 ``Pipeline`` through the default params writer and reader.
@@ -29,6 +29,17 @@ from creditflow.operators.encoding import apply_dictionary, vocabulary
 from creditflow.operators.ranking import numbered
 
 
+def column_statistics(dataset: DataFrame, columns: list[str], **statistics) -> list[dict]:
+    """Aggregates of each column's values as doubles, NaN counting as null; without rows, nothing for a column.
+
+    ``statistics`` are aggregate functions by name.  The columns are turned into
+    rows and grouped, so that generated code stays small however many there are."""
+    values = F.array(*[nan_to_null(q(c).cast("double")) for c in columns])
+    grouped = dataset.select(F.posexplode(values).alias("position", "value")).groupBy("position")
+    found = {r["position"]: r.asDict() for r in grouped.agg(*[f("value").alias(name) for name, f in statistics.items()]).collect()}
+    return [found.get(i, {}) for i in range(len(columns))]
+
+
 class _HasFillValues(Params):
     fillValues = Param(Params._dummy(), "fillValues", "value filled into each input column", TypeConverters.toListFloat)
 
@@ -47,9 +58,9 @@ class MeanFiller(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable,
 
     def _fit(self, dataset: DataFrame) -> "MeanFillerModel":
         cols = self.getInputCols()
-        row = dataset.agg(*[F.avg(nan_to_null(q(c).cast("double"))).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+        means = [found.get("mean") for found in column_statistics(dataset, cols, mean=F.avg)]
         default = self.getOrDefault(self.default)
-        values = [float(row[f"m{i}"]) if row[f"m{i}"] is not None else default for i in range(len(cols))]
+        values = [default if mean is None else float(mean) for mean in means]
         out = self.getOutputCols() if self.isSet(self.outputCols) else cols
         return MeanFillerModel(inputCols=cols, outputCols=out, fillValues=values)
 
@@ -290,21 +301,18 @@ class Standardizer(Estimator, HasInputCols, HasOutputCols, _HasScaling, DefaultP
 
     def _fit(self, dataset: DataFrame) -> "StandardizerModel":
         cols = self.getInputCols()
-        aggs = [F.count(F.lit(1)).alias("n")]
-        for i, c in enumerate(cols):
-            v = nan_to_null(q(c).cast("double"))
-            aggs += [F.avg(v).alias(f"m{i}"), F.var_pop(v).alias(f"v{i}"), F.count(v).alias(f"k{i}")]
-        row = dataset.agg(*aggs).first()
+        found = column_statistics(
+            dataset, cols, mean=F.avg, variance=F.var_pop, known=F.count, rows=lambda _: F.count(F.lit(1))
+        )
         means, stds, present = [], [], []
-        for i in range(len(cols)):
-            k = row[f"k{i}"]
-            if not k:
+        for column in found:
+            if not column.get("known"):
                 means.append(0.0), stds.append(0.0), present.append(0)
                 continue
             # Filling with the mean keeps the mean and shrinks the spread:
             # the filled column's variance is var_pop(values) * k / n.
-            means.append(float(row[f"m{i}"]))
-            stds.append(float((row[f"v{i}"] * k / row["n"]) ** 0.5))
+            means.append(float(column["mean"]))
+            stds.append(float((column["variance"] * column["known"] / column["rows"]) ** 0.5))
             present.append(1)
         out = self.getOutputCols() if self.isSet(self.outputCols) else cols
         return StandardizerModel(inputCols=cols, outputCols=out, means=means, stds=stds, present=present)

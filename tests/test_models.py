@@ -74,6 +74,16 @@ def test_rounds_follow_from_rows_set_aside(spark):
     assert EarlyStopping(trees, F.lit(False)).fit(table).getNumTrees == 6
 
 
+def test_means_of_columns_with_gaps(spark):
+    """Null and NaN count as no value, and a column or table without any takes the default."""
+    table = spark.createDataFrame([(1.0, None, 2), (float("nan"), None, None), (4.0, None, 5)], "a double, b double, c int")
+    filler = MeanFiller(inputCols=["a", "b", "c"], default=7.0)
+    assert filler.fit(table).getOrDefault("fillValues") == [2.5, 7.0, 3.5]
+    assert filler.fit(table.limit(0)).getOrDefault("fillValues") == [7.0, 7.0, 7.0]
+    scaler = Standardizer(inputCols=["a", "b"]).fit(table)
+    assert scaler.getOrDefault("present") == [1, 0] and math.isclose(scaler.getOrDefault("stds")[0], 1.5**0.5)
+
+
 def test_stages_save_and_load(spark, scratch):
     df = spark.createDataFrame([(1.0, "b"), (None, "a"), (3.0, None)], "x double, c string")
     filler = MeanFiller(inputCols=["x"]).fit(df)
