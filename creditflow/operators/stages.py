@@ -8,7 +8,7 @@ are a table, as there may be many.  All of them save and load with the rest of a
 
 from __future__ import annotations
 
-from pyspark import keyword_only
+from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasLabelCol, HasOutputCol, HasOutputCols
@@ -266,21 +266,33 @@ class EarlyStopping(Estimator):
     ``trees`` is a ``GBTClassifier`` whose ``maxIter`` is the most rounds tried.
     They are first fitted without the rows that ``validation`` marks; the round
     with the smallest loss on those rows is where the final fit, on all rows,
-    stops.  Without a usable loss (no marked or no other rows) all rounds are kept."""
+    stops.  Without a usable loss (no marked or no other rows) all rounds are kept.
+
+    Each fit reads its rows several times, so what they take is kept on the
+    executors' disks meanwhile; memory is left to the trees."""
+
+    #: Column that marks the rows set aside.
+    ASIDE = "__aside"
 
     def __init__(self, trees, validation: Column):
         super().__init__()
         self.trees, self.validation = trees, validation
 
-    def rounds(self, dataset: DataFrame) -> int:
-        aside, rest = dataset.where(self.validation), dataset.where(~self.validation)
+    def rounds(self, kept: DataFrame) -> int:
+        aside, rest = kept.where(q(self.ASIDE)), kept.where(~q(self.ASIDE))
         if aside.isEmpty() or rest.isEmpty():
             return self.trees.getMaxIter()
         losses = self.trees.fit(rest).evaluateEachIteration(aside)
         return 1 + min(range(len(losses)), key=losses.__getitem__)
 
     def _fit(self, dataset: DataFrame):
-        return self.trees.copy({self.trees.maxIter: self.rounds(dataset)}).fit(dataset)
+        trees = self.trees
+        inputs = [trees.getLabelCol(), trees.getFeaturesCol()] + ([trees.getWeightCol()] if trees.isDefined(trees.weightCol) else [])
+        kept = dataset.select(*[q(c) for c in inputs], self.validation.alias(self.ASIDE)).persist(StorageLevel.DISK_ONLY)
+        try:
+            return trees.copy({trees.maxIter: self.rounds(kept)}).fit(kept)
+        finally:
+            kept.unpersist()
 
 
 class _HasScaling(Params):

@@ -74,6 +74,21 @@ def test_rounds_follow_from_rows_set_aside(spark):
     assert EarlyStopping(trees, F.lit(False)).fit(table).getNumTrees == 6
 
 
+def test_boosting_works_out_its_rows_once(spark):
+    """However many passes the fits take, what leads to their rows runs once for each."""
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        worked_out.add(1)
+        return value
+
+    rows = spark.range(400).select("id", (F.col("id") % 2).cast("double").alias("flag"))
+    table = VectorAssembler(inputCols=["flag"], outputCol="features").transform(rows)
+    table = table.withColumn("label", F.udf(counted, "double")("flag"))
+    assert EarlyStopping(GBTClassifier(maxIter=2, maxDepth=1, seed=5), F.col("id") % 5 == 0).fit(table).getNumTrees == 2
+    assert worked_out.value == 400
+
+
 def test_means_of_columns_with_gaps(spark):
     """Null and NaN count as no value, and a column or table without any takes the default."""
     table = spark.createDataFrame([(1.0, None, 2), (float("nan"), None, None), (4.0, None, 5)], "a double, b double, c int")
